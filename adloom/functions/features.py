@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_TYPE = "array<struct<idx:int,value:double,text:string>>"
@@ -76,3 +76,14 @@ def dense_values(features: Column | str, size: int) -> Column:
 def dictionary(spec: list[Feature]) -> list[tuple[int, str]]:
     """(index, name) of every feature of a specification."""
     return [(f.idx, f.name) for f in sorted(spec, key=lambda f: f.idx)]
+
+
+def name_features(df: DataFrame, features: str, spec: list[Feature], keys: list[str]) -> DataFrame:
+    """One row per written feature: the row's keys, ``idx``, feature ``name`` and ``value``.
+
+    The names come from the specification (a list as long as the number of
+    feature indices), attached with a lookup expression rather than a join.
+    """
+    names = F.create_map(*[x for idx, name in dictionary(spec) for x in (F.lit(idx), F.lit(name))])
+    exploded = df.select(*keys, F.inline(features))
+    return exploded.select(*keys, "idx", F.element_at(names, F.col("idx")).alias("name"), "value")

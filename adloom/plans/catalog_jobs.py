@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.strings import split_keep_all
-from adloom.session import work_dir
+from adloom.session import checkpoint_root, work_dir
 from adloom.sources.catalog import define_table, describe_table, drop_table, load_lines
 from adloom.sources.tables import read_lines
 
@@ -14,6 +14,12 @@ DATABASE = "adloom_catalog"
 TABLE = "titles"
 
 
+def database_location(spark: SparkSession) -> str:
+    """Where the catalog database lives when this job creates it: a stable folder below the checkpoint folder."""
+    root = checkpoint_root(spark)
+    return (root[len("file:"):] if root.startswith("file:") else root).rstrip("/") + "/adloom-catalog.db"
+
+
 def catalog_table_load(spark: SparkSession, base_dir: str, database: str = DATABASE, table: str = TABLE,
                        location: str | None = None, drop: bool = False) -> DataFrame:
     """Create the database and title table, load every title file into it, describe it and read it back.
@@ -24,7 +30,8 @@ def catalog_table_load(spark: SparkSession, base_dir: str, database: str = DATAB
     folder, which an external table keeps, so it still reads the loaded rows.
     """
     previous = spark.catalog.currentDatabase()
-    name = define_table(spark, database, table, location or work_dir(spark, "titles-table"))
+    name = define_table(spark, database, table, location or work_dir(spark, "titles-table"),
+                        database_location=database_location(spark))
     try:
         spark.sql(f"USE `{database}`")
         load_lines(spark, name, read_lines(spark, base_dir, "title_lines"))
@@ -69,7 +76,8 @@ def append_loads(spark: SparkSession, name: str, lines: DataFrame, files: list[s
 def catalog_append_load(spark: SparkSession, base_dir: str, database: str = DATABASE,
                         table: str = "titles_appended", location: str | None = None) -> DataFrame:
     """Create the title table empty, then append every title file as its own load, in path order."""
-    name = define_table(spark, database, table, location or work_dir(spark, "titles-appended"))
+    name = define_table(spark, database, table, location or work_dir(spark, "titles-appended"),
+                        database_location=database_location(spark))
     lines = read_lines(spark, base_dir, "title_lines")
     # The file list is metadata (one row per file), not data.
     files = [r["file"] for r in lines.select("file").distinct().orderBy("file").collect()]

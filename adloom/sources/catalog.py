@@ -27,18 +27,20 @@ TITLE_SCHEMA = StructType([
 DELIMITED_OPTIONS = {"sep": ",", "quote": "", "nullValue": "\\N", "mode": "PERMISSIVE"}
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database if absent, optionally at an explicit (shared) location."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
 def define_table(spark: SparkSession, database: str, table: str, location: str,
-                 schema: StructType = TITLE_SCHEMA, replace: bool = True) -> str:
+                 schema: StructType = TITLE_SCHEMA, replace: bool = True, database_location: str | None = None) -> str:
     """Create the external delimited table ``database.table`` over ``location``; returns its name.
 
     With ``replace`` an existing definition is dropped first; dropping an
     external table removes only its definition, never the files.
     """
-    create_database(spark, database)
+    create_database(spark, database, database_location)
     name = f"`{database}`.`{table}`"
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
