@@ -49,12 +49,13 @@ def truncate_to_int(c: Column | str) -> Column:
 
     This is the Java ``(int)`` conversion the training rows use.
     """
-    value = col_of(c).cast("double")
-    return (F.when(value.isNull(), F.lit(None).cast("int"))
-            .when(F.isnan(value), F.lit(0))
-            .when(value >= INT_MAX, F.lit(INT_MAX))
-            .when(value <= INT_MIN, F.lit(INT_MIN))
-            .otherwise(value.cast("int")))
+    # Few references to the input keep the generated code small: NaN becomes 0,
+    # then the value is clamped to the int range and cast (which truncates).
+    # greatest/least skip NULLs, so NULL is kept explicitly.
+    number = col_of(c).cast("double")
+    value = F.nanvl(number, F.lit(0.0))
+    clamped = F.least(F.greatest(value, F.lit(float(INT_MIN))), F.lit(float(INT_MAX))).cast("int")
+    return F.when(number.isNotNull(), clamped)
 
 
 def float32_truncated(c: Column | str) -> Column:

@@ -116,8 +116,8 @@ def labelled_line_reasons(lines: DataFrame) -> DataFrame:
     pairs = F.when(features == "", F.array().cast("array<string>")).otherwise(F.split(features, " +", -1))
     bad_pair = F.exists(pairs, lambda p: ~p.rlike(r"^[0-9]+:-?[0-9]+$"))
     indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("decimal(38,0)"))
-    ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size(indices) - 1, F.lit(1))),
-                         lambda i: (F.size(indices) < 2) | (F.get(indices, i) > F.get(indices, i - 1)))
+    # Strictly ascending exactly when sorting the distinct indices changes nothing.
+    ascending = F.array_sort(F.array_distinct(indices)) == indices
     reason = (F.when(label.isNull(), "no_tab")
               .when(~label.isin("0", "1"), "bad_label")
               .when(bad_pair, "bad_pair")

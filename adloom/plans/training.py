@@ -57,12 +57,15 @@ def with_feature_inputs(df: DataFrame, lower_row: bool) -> DataFrame:
     numbers parse and the browser field exists) and ``_product`` (product ad
     with a positive price).
     """
+    # Every field, optionally lower-cased, and its trimmed form, each computed once as an array column.
+    source = F.transform("fields", lambda x: F.lower(x)) if lower_row else F.col("fields")
+    df = df.withColumn("_raw", source).withColumn("_trimmed", F.transform("_raw", lambda x: trim_ctl(x)))
+
     def raw(i: int) -> Column:
-        value = field("fields", i)
-        return F.lower(value) if lower_row else value
+        return field("_raw", i)
 
     def trimmed(i: int) -> Column:
-        return trim_ctl(raw(i))
+        return field("_trimmed", i)
 
     cols = []
     for idx, _, pos, trim, _ in HASHED:
@@ -83,7 +86,8 @@ def with_feature_inputs(df: DataFrame, lower_row: bool) -> DataFrame:
         valid = valid & ((F.col(f"_numtext_{idx}") == "") | ok if optional else ok)
     valid = valid & ((F.col("_ts_text") == "") | F.col("_ms").isNotNull())
     product = (F.col("_ad_type") == "product") & ~F.isnan("_price") & (F.col("_price") > 0)
-    return staged.select("*", *hashes, valid.alias("_valid"), F.coalesce(product, F.lit(False)).alias("_product"))
+    return (staged.select("*", *hashes, valid.alias("_valid"), F.coalesce(product, F.lit(False)).alias("_product"))
+            .drop("_raw", "_trimmed"))
 
 
 def feature_spec(include_os: bool) -> list[Feature]:
