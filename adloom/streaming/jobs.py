@@ -28,6 +28,8 @@ from adloom.streaming.tables import DEFAULT_BUCKETS, LINE_SCHEMA, upsert
 # late and clicks land up to a day after them; four days keeps every match.
 JOIN_LATENESS = "4 days"
 CLICK_WINDOW = "24 hours"
+# Files per micro-batch for jobs whose result does not depend on arrival order.
+BATCH_FILES = 16
 
 
 def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -71,31 +73,35 @@ def run_append(rows: DataFrame, table: str, checkpoint: str, partition_by: list[
     run_to_end(writer.trigger(availableNow=True).start(table))
 
 
-def stream_word_counts(spark: SparkSession, prose_folder: str, table: str, checkpoint: str) -> None:
+def stream_word_counts(spark: SparkSession, prose_folder: str, table: str, checkpoint: str,
+                       files_per_batch: int = BATCH_FILES) -> None:
     """Keep running word counts of arriving prose files in ``table`` (word, n)."""
-    counts = (read_line_stream(spark, prose_folder).select(F.explode(words("line")).alias("word"))
+    counts = (read_line_stream(spark, prose_folder, files_per_batch).select(F.explode(words("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     run_upserting_aggregation(counts, table, checkpoint, ["word"])
 
 
-def stream_group_stats(spark: SparkSession, measure_folder: str, table: str, checkpoint: str) -> None:
+def stream_group_stats(spark: SparkSession, measure_folder: str, table: str, checkpoint: str,
+                       files_per_batch: int = BATCH_FILES) -> None:
     """Maintain count, sum, max and min per measure key in ``table`` as measure files arrive."""
-    stats = readable_measures(read_line_stream(spark, measure_folder)).groupBy("key").agg(*stats_aggs("amount"))
+    stats = readable_measures(read_line_stream(spark, measure_folder, files_per_batch)).groupBy("key").agg(*stats_aggs("amount"))
     run_upserting_aggregation(stats, table, checkpoint, ["key"])
 
 
-def stream_activity_duration(spark: SparkSession, activity_folder: str, table: str, checkpoint: str) -> None:
+def stream_activity_duration(spark: SparkSession, activity_folder: str, table: str, checkpoint: str,
+                             files_per_batch: int = BATCH_FILES) -> None:
     """Maintain each user's activity span (largest minus smallest time) in ``table``."""
-    spans = (activity_events(read_line_stream(spark, activity_folder)).groupBy("user")
+    spans = (activity_events(read_line_stream(spark, activity_folder, files_per_batch)).groupBy("user")
              .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time")))
     run_upserting_aggregation(spans.withColumn("duration", F.col("last_time") - F.col("first_time")),
                               table, checkpoint, ["user"])
 
 
 def stream_delivery_report(spark: SparkSession, delivery_folder: str, subscriber_lines: DataFrame,
-                           status_lines: DataFrame, table: str, checkpoint: str) -> None:
+                           status_lines: DataFrame, table: str, checkpoint: str,
+                           files_per_batch: int = BATCH_FILES) -> None:
     """Append delivery report rows for arriving delivery files, joined to static subscribers and codes."""
-    deliveries = pairs(read_line_stream(spark, delivery_folder), "phone", "code")
+    deliveries = pairs(read_line_stream(spark, delivery_folder, files_per_batch), "phone", "code")
     subscribers = pairs(subscriber_lines, "phone", "name")
     rows = delivery_rows(subscribers, deliveries, status_lookup(status_lines))
     run_append(rows, table, checkpoint)
@@ -113,16 +119,16 @@ def stream_dedupe_impressions(spark: SparkSession, impression_folder: str, table
 
 
 def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_folder: str, table: str,
-                            quarantine: str, checkpoint: str) -> None:
+                            quarantine: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
     """Ingest arriving impression and click files into one validated table partitioned by delivery day.
 
     Header and short lines go to ``quarantine`` with their reason; both outputs
     use the exactly-once file sink, so each file is ingested once, also after a restart.
     """
-    imps = with_fields(read_line_stream(spark, impression_folder)).select(
+    imps = with_fields(read_line_stream(spark, impression_folder, files_per_batch)).select(
         F.lit("impression").alias("source"), "file", "offset", "line", "fields", "n_fields",
         F.when(is_header("line"), "header").when(F.col("n_fields") < 32, "short").alias("reason"))
-    clks = with_fields(read_line_stream(spark, click_folder)).select(
+    clks = with_fields(read_line_stream(spark, click_folder, files_per_batch)).select(
         F.lit("click").alias("source"), "file", "offset", "line", "fields", "n_fields",
         F.when(F.col("n_fields") < 19, "short").alias("reason"))
     both = imps.unionByName(clks)
@@ -134,7 +140,7 @@ def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_f
 
 
 def stream_click_labels(spark: SparkSession, impression_folder: str, click_folder: str, impressions_table: str,
-                        matches_table: str, checkpoint: str) -> None:
+                        matches_table: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
     """Label arriving impressions by clicks within 24 hours after them.
 
     Two exactly-once outputs: every valid impression with a time, and the
@@ -143,14 +149,14 @@ def stream_click_labels(spark: SparkSession, impression_folder: str, click_folde
     both sides let Spark drop join state once no later row can match.
     :func:`click_labels` combines the two into the labelled rows.
     """
-    imps = (valid_impressions(read_line_stream(spark, impression_folder))
+    imps = (valid_impressions(read_line_stream(spark, impression_folder, files_per_batch))
             .select("file", "offset", tracker(lower=True).alias("tracker_id"),
                     parse_epoch_ms(ft(20)).alias("event_ms"))
             .where(F.col("event_ms").isNotNull()))
     run_append(imps, impressions_table, f"{checkpoint}/impressions")
     shown = (imps.withColumn("shown_at", F.timestamp_millis("event_ms"))
              .withWatermark("shown_at", JOIN_LATENESS).alias("i"))
-    clicked = (click_lines(read_line_stream(spark, click_folder))
+    clicked = (click_lines(read_line_stream(spark, click_folder, files_per_batch))
                .select(tracker(lower=True).alias("click_key"), parse_epoch_ms(ft(20)).alias("click_ms"))
                .where(F.col("click_ms").isNotNull())
                .withColumn("clicked_at", F.timestamp_millis("click_ms"))
