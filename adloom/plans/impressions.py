@@ -147,17 +147,25 @@ def ctr_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per account and UTC day: impressions, distinct trackers, clicked trackers and spend."""
+    """Per account and UTC day: impressions, distinct trackers, clicked trackers and spend.
+
+    Aggregated in two levels: first per (account, day, tracker), where the click
+    label is a property of the tracker, then per (account, day). Both levels are
+    partially aggregated, and the plan has no row-duplicating expansion for the
+    two distinct counts.
+    """
     rows = labelled_impressions(spark, base_dir, lower=False)
     ms = parse_epoch_ms(ft(20))
     amount = ft(9)
     spend = F.when(is_decimal(amount, allow_nan=False), amount.try_cast("decimal(30,9)"))
-    return (rows.withColumn("day", utc_day(ms)).where(F.col("day").isNotNull())
-            .groupBy(ft(0).alias("account"), "day")
-            .agg(F.count(F.lit(1)).alias("impressions"),
-                 F.countDistinct("key").alias("trackers"),
-                 F.countDistinct(F.when(F.col("label") == 1, F.col("key"))).alias("clicked_trackers"),
-                 F.coalesce(F.sum(spend), F.lit(0)).cast("double").alias("spend")))
+    per_tracker = (rows.withColumn("day", utc_day(ms)).where(F.col("day").isNotNull())
+                   .groupBy(ft(0).alias("account"), "day", "key")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("label").alias("label"), F.sum(spend).alias("spend")))
+    return per_tracker.groupBy("account", "day").agg(
+        F.sum("n").cast("bigint").alias("impressions"),
+        F.count(F.lit(1)).alias("trackers"),
+        F.sum("label").cast("bigint").alias("clicked_trackers"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("spend"))
 
 
 def hourly_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
