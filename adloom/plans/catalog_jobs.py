@@ -63,7 +63,7 @@ def title_reject_reasons(lines: DataFrame) -> DataFrame:
 def catalog_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine title lines that do not fit the table schema, written as Parquet and read back."""
     target = quarantine_dir or work_dir(spark, "titles-quarantine")
-    title_reject_reasons(read_lines(spark, base_dir, "title_lines")).write.mode("overwrite").parquet(target)
+    title_reject_reasons(read_lines(spark, base_dir, "title_lines")).write.parquet(target)
     return spark.read.parquet(target)
 
 

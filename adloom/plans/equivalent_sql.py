@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result plain SQL can state.
+"""Equivalent SQL of the queries whose result plain SQL can state.
 
 Each ``sql/<name>.sql`` file holds DuckDB SQL over the line tables registered
 as views under their table names; the tests compare every query with it.
@@ -11,7 +11,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql(name: str) -> str:
+def equivalent_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 

@@ -77,7 +77,7 @@ def impression_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str |
     and the written quarantine is returned.
     """
     target = quarantine_dir or work_dir(spark, "impression-quarantine")
-    impression_reject_reasons(impressions_table(spark, base_dir)).write.mode("overwrite").parquet(target)
+    impression_reject_reasons(impressions_table(spark, base_dir)).write.parquet(target)
     return spark.read.parquet(target).select("file", "offset", "reason")
 
 

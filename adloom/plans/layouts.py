@@ -128,6 +128,6 @@ def labelled_line_reasons(lines: DataFrame) -> DataFrame:
 def labelled_line_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine malformed LIBSVM-style lines with a reason (written as Parquet, read back)."""
     target = quarantine_dir or work_dir(spark, "labelled-quarantine")
-    labelled_line_reasons(read_lines(spark, base_dir, "labelled_lines")).write.mode("overwrite").parquet(target)
+    labelled_line_reasons(read_lines(spark, base_dir, "labelled_lines")).write.parquet(target)
     return spark.read.parquet(target)
 

@@ -1,10 +1,11 @@
-"""Jobs over the XML person files: typed records, field gaps, a delimited export and a directory upsert."""
+"""Jobs over the XML person files: typed records, field gaps and a delimited export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators.combine import one_row_per_key
 from adloom.operators.sinks import write_text
 from adloom.session import work_dir
 from adloom.sources.tables import read_lines
@@ -30,10 +31,8 @@ def person_field_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_per_id(recs: DataFrame) -> DataFrame:
     """One row per id: the record that starts last by (file path, offset); records without id are skipped."""
-    latest = (recs.where(F.col("id").isNotNull())
-              .groupBy("id")
-              .agg(F.max_by(F.struct(*PERSON_FIELDS), F.struct("file", "offset")).alias("r")))
-    return latest.select("r.*")
+    with_id = recs.where(F.col("id").isNotNull()).select(*PERSON_FIELDS, "file", "offset")
+    return one_row_per_key(with_id, "id", F.struct("file", "offset")).select(*PERSON_FIELDS)
 
 
 def delimited_line() -> F.Column:

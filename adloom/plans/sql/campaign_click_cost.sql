@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) over the line tables impression_log and click_log.
+-- Equivalent SQL (DuckDB) over the line tables impression_log and click_log.
 -- Fields: split at commas followed by an even number of quotes, done by splitting at
 -- quote characters and protecting commas inside quoted segments.
 WITH imp AS (

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): every title file appended once.
+-- Equivalent SQL (DuckDB): every title file appended once.
 WITH t AS (SELECT file, "offset", line, string_split(line, ',') AS f FROM title_lines),
 typed AS (
     SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS year,

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): validated impression and click lines tagged by origin.
+-- Equivalent SQL (DuckDB): validated impression and click lines tagged by origin.
 WITH i AS (
     SELECT line, list_transform(string_split(array_to_string(list_transform(string_split(line, '"'),
                lambda s, i: CASE WHEN (len(string_split(line, '"')) - i) % 2 = 0 THEN s ELSE replace(s, ',', chr(1)) END), '"'), ','),

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): comma token counts per source.
+-- Equivalent SQL (DuckDB): comma token counts per source.
 WITH lines AS (
     SELECT 'subscribers' AS source, line FROM subscriber_lines UNION ALL SELECT 'deliveries', line FROM delivery_lines
 ), per_source AS (

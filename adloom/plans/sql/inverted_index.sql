@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): comma token to the file of every occurrence, sorted.
+-- Equivalent SQL (DuckDB): comma token to the file of every occurrence, sorted.
 WITH lines AS (
     SELECT file, line FROM subscriber_lines UNION ALL SELECT file, line FROM delivery_lines
     UNION ALL SELECT file, line FROM status_codes

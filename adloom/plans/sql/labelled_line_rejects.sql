@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): malformed LIBSVM-style lines.
+-- Equivalent SQL (DuckDB): malformed LIBSVM-style lines.
 WITH p AS (
     SELECT file, "offset", regexp_replace(substr(line, 1, instr(line, chr(9)) - 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS label,
            regexp_replace(substr(line, instr(line, chr(9)) + 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS features

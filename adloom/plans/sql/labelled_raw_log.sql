@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): one labelled raw line per impression tracker.
+-- Equivalent SQL (DuckDB): one labelled raw line per impression tracker.
 WITH i AS (
     SELECT line, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN [] ELSE string_split(rtrim(line, ','), ',') END AS f FROM impression_log WHERE NOT contains(line, 'accountId')
 ), c AS (

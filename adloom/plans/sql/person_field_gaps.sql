@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): records lacking elements.
+-- Equivalent SQL (DuckDB): records lacking elements.
 WITH l AS (SELECT file, "offset", line, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM person_xml),
 m AS (
     SELECT *,

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB): wide CSV data rows as 44 text columns.
+-- Equivalent SQL (DuckDB): wide CSV data rows as 44 text columns.
 WITH raw AS (
     SELECT file, "offset", list_transform(string_split(array_to_string(list_transform(string_split(line, '"'),
                lambda s, i: CASE WHEN (len(string_split(line, '"')) - i) % 2 = 0 THEN s ELSE replace(s, ',', chr(1)) END), '"'), ','),

@@ -16,6 +16,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file string, offset bigint, line string")
 
 
+# Made-up person records for the test (names, addresses and IPs are invented).
 ROOTLESS = [
     "<record>", "  <id>1</id>", "  <first_name>  Ann </first_name>", "  <last_name>Lee &amp; Co</last_name>",
     "  <email>a@example.org</email>", "  <gender></gender>", "  <ip_address>192.0.2.1</ip_address>", "</record>",
