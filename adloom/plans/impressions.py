@@ -31,9 +31,15 @@ def clicks_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines(spark, base_dir, "click_log")
 
 
-def labelled_impressions(spark: SparkSession, base_dir: str, lower: bool = True) -> DataFrame:
-    """Valid impression lines with ``key`` (field 18 trimmed, optionally lower-cased) and a click ``label``."""
-    imps = valid_impressions(impressions_table(spark, base_dir)).withColumn("key", tracker(lower))
+def labelled_impressions(spark: SparkSession, base_dir: str, lower: bool = True,
+                         columns: list | None = None) -> DataFrame:
+    """Valid impression lines with ``key`` (field 18 trimmed, optionally lower-cased) and a click ``label``.
+
+    ``columns`` (expressions over the parsed fields) are computed before the
+    join, so only they and the key travel through it, not the whole line.
+    """
+    imps = valid_impressions(impressions_table(spark, base_dir))
+    imps = imps.select(tracker(lower).alias("key"), *(columns if columns is not None else ["*"]))
     clicks = click_lines(clicks_table(spark, base_dir))
     return add_label(imps, "key", key_set(clicks, tracker(lower)))
 
@@ -140,8 +146,9 @@ def _rate(clicked: str, total: str):
 
 def ctr_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click-through rate by page type, platform site and ad type."""
-    rows = labelled_impressions(spark, base_dir, lower=True)
-    return (rows.groupBy(F.lower(ft(6)).alias("pagetype"), ft(7).alias("site"), F.lower(ft(15)).alias("ad_type"))
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=[
+        F.lower(ft(6)).alias("pagetype"), ft(7).alias("site"), F.lower(ft(15)).alias("ad_type")])
+    return (rows.groupBy("pagetype", "site", "ad_type")
             .agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("bigint").alias("clicked"))
             .withColumn("ctr", _rate("clicked", "impressions")))
 
@@ -154,13 +161,13 @@ def daily_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     partially aggregated, and the plan has no row-duplicating expansion for the
     two distinct counts.
     """
-    rows = labelled_impressions(spark, base_dir, lower=False)
-    ms = parse_epoch_ms(ft(20))
     amount = ft(9)
-    spend = F.when(is_decimal(amount, allow_nan=False), amount.try_cast("decimal(30,9)"))
-    per_tracker = (rows.withColumn("day", utc_day(ms)).where(F.col("day").isNotNull())
-                   .groupBy(ft(0).alias("account"), "day", "key")
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("label").alias("label"), F.sum(spend).alias("spend")))
+    rows = labelled_impressions(spark, base_dir, lower=False, columns=[
+        ft(0).alias("account"), utc_day(parse_epoch_ms(ft(20))).alias("day"),
+        F.when(is_decimal(amount, allow_nan=False), amount.try_cast("decimal(30,9)")).alias("spend")])
+    per_tracker = (rows.where(F.col("day").isNotNull())
+                   .groupBy("account", "day", "key")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("label").alias("label"), F.sum("spend").alias("spend")))
     return per_tracker.groupBy("account", "day").agg(
         F.sum("n").cast("bigint").alias("impressions"),
         F.count(F.lit(1)).alias("trackers"),
@@ -170,7 +177,7 @@ def daily_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click-through rate by UTC weekday and hour of the impression."""
-    rows = labelled_impressions(spark, base_dir, lower=True).withColumn("ms", parse_epoch_ms(ft(20)))
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=[parse_epoch_ms(ft(20)).alias("ms")])
     return (rows.where(F.col("ms").isNotNull())
             .groupBy(utc_weekday("ms").alias("weekday"), utc_hour("ms").alias("hour"))
             .agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("bigint").alias("clicked"))
@@ -179,9 +186,9 @@ def hourly_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_brands_by_clicks(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` brands by distinct clicked trackers (ties by brand in byte order)."""
-    rows = labelled_impressions(spark, base_dir, lower=False)
+    rows = labelled_impressions(spark, base_dir, lower=False, columns=[f(1).alias("brand")])
     per_brand = (rows.where(F.col("label") == 1)
-                 .groupBy(f(1).alias("brand"))
+                 .groupBy("brand")
                  .agg(F.countDistinct("key").alias("clicked")))
     ranked = per_brand.orderBy(F.col("clicked").desc(), F.col("brand").asc()).limit(top)
     # The window runs over at most ``top`` rows left by the limit.
@@ -221,7 +228,7 @@ def impression_labels_per_tracker(spark: SparkSession, base_dir: str) -> DataFra
 
 def impression_labels_per_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid impression line labelled by a case-insensitive tracker match."""
-    rows = labelled_impressions(spark, base_dir, lower=True)
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=["file", "offset"])
     return rows.select("file", "offset", F.col("key").alias("tracker_id"), "label")
 
 
@@ -309,8 +316,8 @@ def campaign_click_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_balance_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicked and unclicked valid impressions per delivery-day folder."""
-    rows = labelled_impressions(spark, base_dir, lower=True)
-    return (rows.groupBy(folder_day("file").alias("day"))
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=[folder_day("file").alias("day")])
+    return (rows.groupBy("day")
             .agg(F.count(F.when(F.col("label") == 1, 1)).alias("positives"),
                  F.count(F.when(F.col("label") == 0, 1)).alias("negatives")))
 
