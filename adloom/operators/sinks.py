@@ -37,10 +37,17 @@ def initial_shard(key: Column | str, shards: int = 26) -> Column:
 
 
 def write_by_initial(df: DataFrame, key: str, text: Column | str, out: str, shards: int = 26,
-                     mode: str = "errorifexists") -> None:
-    """Write text lines into ``shard=N`` folders by the first character of ``key``."""
-    with_shard = df.withColumn("shard", initial_shard(key, shards))
-    write_text(with_shard.repartition("shard"), text, out, mode=mode, partition_by=["shard"])
+                     mode: str = "errorifexists", files_per_shard: int = 1) -> None:
+    """Write text lines into ``shard=N`` folders by the first character of ``key``.
+
+    Each shard folder gets ``files_per_shard`` files (equal keys stay in one
+    file); raise it when a shard holds many rows, e.g. when writing raw rows
+    rather than one aggregate per key.
+    """
+    with_shard = df.withColumn("shard", initial_shard(key, shards)).withColumn(
+        "_file", F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_shard)))
+    laid_out = with_shard.repartition(shards * files_per_shard, "shard", "_file")
+    write_text(laid_out, text, out, mode=mode, partition_by=["shard"])
 
 
 def write_by_key_hash(df: DataFrame, key: str, text: Column | str, out: str, files: int,
@@ -62,13 +69,18 @@ def class_shard(label: Column | str, payload: Column | str, shards: int, positiv
 
 
 def write_by_class(df: DataFrame, label: str, text: Column | str, out: str, shards: int,
-                   compression: str | None = "gzip", mode: str = "errorifexists") -> None:
+                   compression: str | None = "gzip", mode: str = "errorifexists", positive_files: int = 8) -> None:
     """Write labelled lines into ``label=L/shard=N`` folders; the label also stays inside each line.
 
-    Rows are hash-partitioned by (label, shard) so each folder gets one file and
-    the negatives spread evenly over their ``shards - 1`` folders.
+    Negatives spread evenly over their ``shards - 1`` folders, one file each.
+    All positives share the last shard folder, which is split into
+    ``positive_files`` files by a stable hash of the line, so no single task
+    writes the whole positive class.
     """
-    laid_out = df.repartition(shards, label, "shard")
+    payload = F.col(text) if isinstance(text, str) else text
+    last = F.col("shard") == F.lit(shards - 1)
+    part = F.when(last, F.pmod(F.xxhash64(payload), F.lit(positive_files))).otherwise(F.lit(0))
+    laid_out = df.withColumn("_file", part).repartition(shards + positive_files, label, "shard", "_file")
     write_text(laid_out, text, out, mode=mode, compression=compression, partition_by=[label, "shard"])
 
 
