@@ -332,3 +332,16 @@ def late_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count(F.when(F.col("event_day") < F.col("folder_day"), 1)).alias("late"),
                  F.count(F.when(F.col("event_day") > F.col("folder_day"), 1)).alias("early")))
 
+
+def seller_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller code and UTC day: valid impressions, clicked impressions and click-through rate.
+
+    The label is the case-insensitive tracker match; impressions without an
+    integer time are left out.
+    """
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=[
+        ft(8).alias("seller"), utc_day(parse_epoch_ms(ft(20))).alias("day")])
+    return (rows.where(F.col("day").isNotNull())
+            .groupBy("seller", "day")
+            .agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("bigint").alias("clicked"))
+            .withColumn("ctr", _rate("clicked", "impressions")))
