@@ -16,7 +16,7 @@ from adloom.operators.sinks import class_shard, write_by_class, write_by_key_has
 from adloom.plans.impressions import clicks_table, impressions_table
 from adloom.session import work_dir
 from adloom.sources.adlog import click_lines, tracker, valid_impressions
-from adloom.sources.tables import read_lines
+from adloom.sources.tables import read_lines, read_text_lines
 
 RAW_LOG_FILES = 10
 
@@ -48,6 +48,17 @@ def labelled_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return parse_labelled_raw(spark.read.text(target))
 
 
+def labelled_raw_log_from_folders(spark: SparkSession, impression_dir: str, click_dir: str, out_dir: str,
+                                  files: int = RAW_LOG_FILES) -> DataFrame:
+    """:func:`labelled_raw_log` over raw log files: every (gzip) text file below both folders."""
+    impressions = read_text_lines(spark, impression_dir).select("file", "line")
+    clicks = read_text_lines(spark, click_dir).select("file", "line")
+    rows = labelled_raw_rows(impressions, clicks)
+    text = F.concat(F.col("tracker_id"), F.lit("\t"), F.col("line"), F.lit(","), F.col("label").cast("string"))
+    write_by_key_hash(rows, "tracker_id", text, out_dir, files, compression="gzip")
+    return parse_labelled_raw(spark.read.text(out_dir))
+
+
 def consolidated_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Valid impression lines and click lines with at least 19 fields, tagged by origin, with their tracker."""
     imps = valid_impressions(impressions).select(F.lit("impression").alias("source"), tracker().alias("tracker_id"),
@@ -101,6 +112,14 @@ def resplit_labelled(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return read_back_pairs(spark, target).select("label", "features")
 
 
+def resplit_labelled_folder(spark: SparkSession, in_dir: str, out_dir: str, shards: int = 10) -> DataFrame:
+    """:func:`resplit_labelled` over raw files: every (gzip) text file below ``in_dir``."""
+    pairs = labelled_pairs(read_text_lines(spark, in_dir))
+    laid_out = pairs.withColumn("shard", class_shard("label", "features", shards))
+    write_by_class(laid_out, "label", labelled_text(), out_dir, shards, compression="gzip")
+    return read_back_pairs(spark, out_dir).select("label", "features")
+
+
 def split_by_class(spark: SparkSession, base_dir: str, out_dir: str | None = None, shards: int = 80) -> DataFrame:
     """Lay out labelled lines in ``label=/shard=`` folders: positives in the last shard, negatives spread."""
     pairs = labelled_pairs(read_lines(spark, base_dir, "labelled_lines"))
