@@ -63,3 +63,24 @@ def test_scan_delimited(spark, scratch_dir):
         fh.write("a\tx\t1.5\r\nb\ty\tn/a\r\nc\r\n")
     df = scan_delimited(spark, scratch_dir, "key string, place string, amount double")
     assert sorted(df.collect(), key=lambda r: r.key) == [("a", "x", 1.5), ("b", "y", None), ("c", None, None)]
+
+
+def test_split_by_class_rows_and_shards(spark, sf_small):
+    from collections import Counter
+
+    from adloom.plans.equivalent_sql import equivalent_sql
+    from adloom.plans.layouts import split_by_class
+    from tests.oracle import assert_same
+
+    out = split_by_class(spark, sf_small)
+    assert_same(out.select("label", "features"), equivalent_sql("resplit_labelled"), sf_small)
+    rows = out.collect()
+    assert {r.shard for r in rows if r.label == "1"} == {79}
+    per_line = {}
+    for r in rows:
+        per_line.setdefault((r.label, r.features), set()).add(r.shard)
+    assert all(len(s) == 1 for s in per_line.values())
+    negatives = Counter(r.shard for r in rows if r.label != "1")
+    assert set(negatives) <= set(range(79))
+    mean = sum(negatives.values()) / 79
+    assert len(negatives) > 60 and max(negatives.values()) <= 4 * mean + 3
