@@ -31,7 +31,7 @@ def labels_for_days(impressions: DataFrame, clicks: DataFrame, days: list[dt.dat
     click key is emitted for both days and joined to impressions on (day, key):
     one join builds any number of days.
     """
-    wanted = [d for d in days]
+    wanted = list(days)
     imps = (valid_impressions(impressions).withColumn("day", folder_day("file"))
             .where(F.col("day").isin(wanted)).withColumn("key", tracker(lower=True)))
     click_days = (click_lines(clicks).select(folder_day("file").alias("click_day"), tracker(lower=True).alias("key"))
