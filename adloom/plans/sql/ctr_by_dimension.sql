@@ -23,7 +23,7 @@ clicks AS (SELECT *, regexp_replace(f[19], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g
 strict_keys AS (SELECT DISTINCT tr AS k FROM clicks),
 loose_keys AS (SELECT DISTINCT lower(tr) AS k FROM clicks)
 SELECT lower(regexp_replace(f[7], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS pagetype, regexp_replace(f[8], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS site, lower(regexp_replace(f[16], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS ad_type,
-    count(*) AS impressions, sum(CASE WHEN k IS NULL THEN 0 ELSE 1 END) AS clicked,
+    count(*) AS impressions, CAST(sum(CASE WHEN k IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS clicked,
     sum(CASE WHEN k IS NULL THEN 0 ELSE 1 END) / count(*) AS ctr
 FROM valid LEFT JOIN loose_keys ON lower(valid.tr) = loose_keys.k
 GROUP BY 1, 2, 3
