@@ -144,9 +144,10 @@ def stream_click_labels(spark: SparkSession, impression_folder: str, click_folde
     """Label arriving impressions by clicks within 24 hours after them.
 
     Two exactly-once outputs: every valid impression with a time, and the
-    impressions matched by a stream-stream join on the lower-cased tracker with
-    ``impression time <= click time <= impression time + 24 h``. Watermarks on
-    both sides let Spark drop join state once no later row can match.
+    impressions matched by a stream-stream left-semi join on the lower-cased
+    tracker with ``impression time <= click time <= impression time + 24 h``
+    (each impression at most once). Watermarks on both sides let Spark drop
+    join state once no later row can match.
     :func:`click_labels` combines the two into the labelled rows.
     """
     imps = (valid_impressions(read_line_stream(spark, impression_folder, files_per_batch))
@@ -161,10 +162,12 @@ def stream_click_labels(spark: SparkSession, impression_folder: str, click_folde
                .where(F.col("click_ms").isNotNull())
                .withColumn("clicked_at", F.timestamp_millis("click_ms"))
                .withWatermark("clicked_at", JOIN_LATENESS).alias("c"))
+    # A left-semi join emits each matched impression once, however many clicks
+    # match it, so a key shared by many impressions and clicks yields no pairs.
     joined = shown.join(clicked, F.expr(
         f"i.tracker_id = c.click_key AND c.clicked_at >= i.shown_at "
-        f"AND c.clicked_at <= i.shown_at + INTERVAL {CLICK_WINDOW}"))
-    run_append(joined.select("i.file", "i.offset"), matches_table, f"{checkpoint}/matches")
+        f"AND c.clicked_at <= i.shown_at + INTERVAL {CLICK_WINDOW}"), "left_semi")
+    run_append(joined.select("file", "offset"), matches_table, f"{checkpoint}/matches")
 
 
 def click_labels(spark: SparkSession, impressions_table: str, matches_table: str) -> DataFrame:
