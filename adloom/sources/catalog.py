@@ -27,6 +27,11 @@ TITLE_SCHEMA = StructType([
 DELIMITED_OPTIONS = {"sep": ",", "quote": "", "nullValue": "\\N", "mode": "PERMISSIVE"}
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    """The databases of the session catalog."""
+    return spark.sql("SHOW DATABASES")
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if absent, optionally at an explicit (shared) location."""
     where = f" LOCATION '{location}'" if location else ""

@@ -67,3 +67,10 @@ def test_catalog_loads_append(spark, sf_small, scratch_dir):
     catalog_jobs.append_loads(spark, name, lines, files[:1])
     expected = lines.count() + lines.where(F.col("file") == files[0]).count()
     assert spark.table(name).count() == expected
+
+
+def test_catalog_lists_databases(spark, scratch_dir):
+    from adloom.sources.catalog import create_database, list_databases
+
+    create_database(spark, "adloom_listed", f"{scratch_dir}/listed.db")
+    assert "adloom_listed" in [r[0] for r in list_databases(spark).collect()]

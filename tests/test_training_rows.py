@@ -58,3 +58,17 @@ def test_filters_and_optional_fields(spark):
     indices = [f.idx for f in rows[0].features]
     assert 14 not in indices and 15 not in indices
     assert indices == sorted(indices)
+
+
+def test_features_are_named_by_the_specification(spark):
+    from adloom.functions.features import name_features
+    from adloom.plans.training import feature_spec
+
+    imps, clicks = _tables(spark, [WORKED], [CLICK])
+    rows = rows_per_impression(imps, clicks)
+    named = {(r.idx, r.name): r.value for r in name_features(rows, "features", feature_spec(False), ["file"]).collect()}
+    assert named[(1, "accountId")] == 42.0
+    assert named[(2, "brand")] == 794106780.0
+    assert named[(14, "hour")] == 13.0
+    assert named[(5, "pagetype[1]")] == 1.0
+    assert all(idx != 23 for idx, _ in named)
