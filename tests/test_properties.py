@@ -61,3 +61,11 @@ def test_union_tagged(spark):
     out = union_tagged({"left": a, "right": b})
     assert sorted(out.collect()) == [("1", "left"), ("2", "right"), ("2", "right")]
     assert out.groupBy("source").count().where(F.col("source") == "right").first()["count"] == 2
+
+
+def test_small_lookups_are_broadcast_without_hints(spark, sf_small):
+    from adloom.plans import messaging
+
+    for df in (impressions.impression_labels_per_row(spark, sf_small), messaging.delivery_report(spark, sf_small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
