@@ -77,11 +77,19 @@ def consolidate_logs(spark: SparkSession, base_dir: str, out_dir: str | None = N
     text = F.concat_ws("\t", "tracker_id", "source", "line")
     target = out_dir or work_dir(spark, "consolidated-logs")
     write_by_key_hash(rows, "tracker_id", text, target, files, compression="gzip", sort_by_key=True)
-    parts = F.regexp_extract("value", r"^(.*?)\t(impression|click)\t(.*)$", 0)
-    back = spark.read.text(target).where(parts != "")
-    return back.select(F.regexp_extract("value", r"^(.*?)\t(impression|click)\t(.*)$", 2).alias("source"),
-                       F.regexp_extract("value", r"^(.*?)\t(impression|click)\t(.*)$", 1).alias("tracker_id"),
-                       F.regexp_extract("value", r"^(.*?)\t(impression|click)\t(.*)$", 3).alias("line"))
+    return parse_consolidated(spark.read.text(target))
+
+
+# A written consolidated line: tracker, tab, source, tab, the raw line.
+CONSOLIDATED_LINE = r"^(.*?)\t(impression|click)\t(.*)$"
+
+
+def parse_consolidated(lines: DataFrame) -> DataFrame:
+    """Read back ``tracker<TAB>source<TAB>line`` lines as (source, tracker_id, line)."""
+    return lines.where(F.col("value").rlike(CONSOLIDATED_LINE)).select(
+        F.regexp_extract("value", CONSOLIDATED_LINE, 2).alias("source"),
+        F.regexp_extract("value", CONSOLIDATED_LINE, 1).alias("tracker_id"),
+        F.regexp_extract("value", CONSOLIDATED_LINE, 3).alias("line"))
 
 
 def labelled_pairs(lines: DataFrame) -> DataFrame:
