@@ -118,6 +118,23 @@ def stream_dedupe_impressions(spark: SparkSession, impression_folder: str, table
     run_append(lines.dropDuplicates(["digest"]).select("line", "day"), table, checkpoint)
 
 
+def stream_first_seen_lines(spark: SparkSession, impression_folder: str, table: str, checkpoint: str,
+                            files_per_batch: int = BATCH_FILES) -> None:
+    """Keep each distinct valid impression line with the day folder of its first file in path order.
+
+    Unlike :func:`stream_dedupe_impressions`, the result does not depend on the
+    order in which files arrive: the state keeps, per line digest, the line from
+    the smallest file path seen so far, and changed lines are upserted into
+    ``table`` (line, day, first_file). The price is that state holds the line.
+    """
+    lines = valid_impressions(read_line_stream(spark, impression_folder, files_per_batch)).select(
+        F.sha2("line", 256).alias("digest"), "file", "line")
+    first = lines.groupBy("digest").agg(F.min_by(F.struct("line", "file"), "file").alias("first"))
+    rows = first.select("digest", F.col("first.line").alias("line"), folder_day("first.file").alias("day"),
+                        F.col("first.file").alias("first_file"))
+    run_upserting_aggregation(rows, table, checkpoint, ["digest"])
+
+
 def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_folder: str, table: str,
                             quarantine: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
     """Ingest arriving impression and click files into one validated table partitioned by delivery day.

@@ -47,3 +47,14 @@ def test_dedupe_keeps_first_arrival_once(spark, scratch_dir):
     jobs.stream_dedupe_impressions(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     rows = sorted((r.line.split(",")[18], str(r.day)) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert rows == [("X", "2026-03-02"), ("Y", "2026-03-03")]
+
+
+def test_first_seen_lines_ignore_arrival_order(spark, scratch_dir):
+    line = _impression("X", T0)
+    # The later day's folder arrives first; the earlier folder's copy still wins.
+    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-05/a.log", [line, _impression("Y", T0)])
+    jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-02/a.log", [line])
+    jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    rows = sorted((r.line.split(",")[18], str(r.day)) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert rows == [("X", "2026-03-02"), ("Y", "2026-03-05")]
