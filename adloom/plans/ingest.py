@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.session import work_dir
+from adloom.session import remove_work_dir, work_dir
 
 
 def read_tagged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,5 +45,8 @@ def ingest_text_logs(spark: SparkSession, folder: str, out_dir: str, tasks: int
     """
     staged_path = work_dir(spark, "ingest-staging")
     read_tagged_lines(spark, folder).repartition(tasks).write.parquet(staged_path)
-    number_lines(spark.read.parquet(staged_path)).write.parquet(out_dir)
+    try:
+        number_lines(spark.read.parquet(staged_path)).write.parquet(out_dir)
+    finally:
+        remove_work_dir(spark, staged_path)
     return spark.read.parquet(out_dir)

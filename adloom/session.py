@@ -68,3 +68,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "adloom-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that :func:`work_dir` named and this run created.
+
+    Only paths below the session's ``adloom-work`` folder are accepted, so a
+    path that came from a caller or from the data is never removed.
+    """
+    root = checkpoint_root(spark)
+    root = root[len("file:"):] if root.startswith("file:") else root
+    if not path.startswith(os.path.join(root, "adloom-work") + "/"):
+        raise ValueError(f"not a work folder of this session: {path}")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
