@@ -22,6 +22,7 @@ WORD_RUN = r"[^ \t\n\r\f]+"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -19,6 +19,7 @@ STATS_COLUMNS = ("count", "sum", "max", "min")
 
 
 def stats_aggs(amount: str = "amount") -> list[Column]:
+    """The four statistics of ``amount`` as aggregate expressions (NaN-aware max and min)."""
     value = F.col(amount)
     finite_or_inf = F.when(~F.isnan(value), value)
     return [F.count(F.lit(1)).alias("count"), F.sum(value).alias("sum"),

@@ -12,9 +12,11 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
 def equivalent_sql(name: str) -> str:
+    """The SQL file text for the query ``name``."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
 def available() -> list[str]:
+    """Names of the queries that have an SQL file."""
     return sorted(n[: -len(".sql")] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))

@@ -24,10 +24,12 @@ from adloom.sources.tables import read_lines
 
 
 def impressions_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The impression log line table below ``base_dir``."""
     return read_lines(spark, base_dir, "impression_log")
 
 
 def clicks_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The click log line table below ``base_dir``."""
     return read_lines(spark, base_dir, "click_log")
 
 

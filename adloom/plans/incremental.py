@@ -60,6 +60,7 @@ def folder_days(lines: DataFrame) -> list[dt.date]:
 
 
 def written_days(spark: SparkSession, table: str) -> set[dt.date]:
+    """Days already present as partitions of the label table."""
     stored = read_table_if_exists(spark, table)
     return set() if stored is None else {r[0] for r in stored.select("day").distinct().collect()}
 

@@ -99,6 +99,7 @@ def labelled_pairs(lines: DataFrame) -> DataFrame:
 
 
 def labelled_text(label: Column | str = "label", features: Column | str = "features") -> Column:
+    """``label<TAB>features`` text of a labelled pair."""
     return F.concat(F.col(label) if isinstance(label, str) else label, F.lit("\t"),
                     F.col(features) if isinstance(features, str) else features)
 

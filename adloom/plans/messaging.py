@@ -24,10 +24,12 @@ def pairs(lines: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriber rows (phone, name)."""
     return pairs(read_lines(spark, base_dir, "subscriber_lines"), "phone", "name")
 
 
 def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery rows (phone, code)."""
     return pairs(read_lines(spark, base_dir, "delivery_lines"), "phone", "code")
 
 
@@ -38,6 +40,7 @@ def status_lookup(codes_lines: DataFrame) -> DataFrame:
 
 
 def status_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One status text per delivery code."""
     return status_lookup(read_lines(spark, base_dir, "status_codes"))
 
 

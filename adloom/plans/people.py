@@ -13,6 +13,7 @@ from adloom.sources.xml import PERSON_FIELDS, person_records
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person records of the XML line table below ``base_dir``."""
     return person_records(read_lines(spark, base_dir, "person_xml"))
 
 

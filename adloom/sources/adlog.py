@@ -42,6 +42,7 @@ def with_fields(lines: DataFrame, quote_aware: bool = True) -> DataFrame:
 
 
 def is_header(line: Column | str = "line") -> Column:
+    """True for header lines (they name the ``accountId`` field)."""
     col = F.col(line) if isinstance(line, str) else line
     return col.contains(HEADER_MARKER)
 

@@ -56,6 +56,7 @@ def define_table(spark: SparkSession, database: str, table: str, location: str,
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a catalog table reads its files from."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
 
@@ -67,8 +68,10 @@ def load_lines(spark: SparkSession, name: str, lines: DataFrame, line: str = "li
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """The extended description of a catalog table."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table definition (an external table keeps its files)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -17,6 +17,7 @@ LINE_COLUMNS = ("file", "offset", "line")
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` below ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

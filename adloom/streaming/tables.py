@@ -21,6 +21,7 @@ LINE_SCHEMA = StructType([StructField("file", StringType()), StructField("offset
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -28,6 +29,7 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def bucket_of(keys: list[str], buckets: int):
+    """Bucket number of the key columns: a stable hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
