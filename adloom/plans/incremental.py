@@ -122,24 +122,44 @@ def upsert_person_directory(spark: SparkSession, base_dir: str, directory: str |
     return read_upserted(spark, target).select(*PERSON_FIELDS)
 
 
+# Stored partial statistics; ``file`` is the partition column, read as text.
+PARTIALS_SCHEMA = "key string, count bigint, sum double, max double, min double, file string"
+
+
 def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, applied_log: str) -> list[str]:
     """Fold the statistics of measure files not applied yet into the stored per-key table.
 
-    Returns the newly applied file names, which are then added to ``applied_log``.
+    Three idempotent steps, so a run stopped at any point can simply be rerun:
+
+    1. each new file's per-key partial statistics are written as its own
+       partition of ``<applied_log>/partials`` (a rerun rewrites the same rows);
+    2. for every key of the partials not yet folded, the total is recomputed
+       from all stored partials of that key (never incremented) and upserted;
+    3. the folded files are recorded in ``<applied_log>/folded``.
+
+    A file is applied once however often it is delivered or the job is rerun.
+    Returns the files folded by this run.
     """
-    applied = read_table_if_exists(spark, applied_log)
-    new_lines = lines if applied is None else lines.join(applied.select("file"), "file", "left_anti")
-    new_files = sorted(r[0] for r in new_lines.select("file").distinct().collect())
-    if not new_files:
+    partials_path, folded_path = f"{applied_log}/partials", f"{applied_log}/folded"
+    stored_partials = read_table_if_exists(spark, partials_path, PARTIALS_SCHEMA)
+    if stored_partials is not None:
+        lines = lines.join(stored_partials.select("file").distinct(), "file", "left_anti")
+    partials = group_stats(readable_measures(lines), ["file", "key"])
+    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file").parquet(partials_path))
+    all_partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
+    folded = read_table_if_exists(spark, folded_path)
+    pending = all_partials.select("file").distinct()
+    if folded is not None:
+        pending = pending.join(folded, "file", "left_anti")
+    pending_files = sorted(r[0] for r in pending.collect())
+    if not pending_files:
         return []
-    partials = group_stats(readable_measures(new_lines), "key")
-    stored = read_table_if_exists(spark, table)
-    if stored is not None:
-        touched = stored.drop("bucket").join(partials.select("key"), "key")
-        partials = merge_stats(touched.unionByName(partials), "key")
-    upsert(partials, table, ["key"])
-    spark.createDataFrame([(f,) for f in new_files], "file string").write.mode("append").parquet(applied_log)
-    return new_files
+    touched = all_partials.where(F.col("file").isin(pending_files)).select("key").distinct()
+    totals = merge_stats(all_partials.join(touched, "key"), "key")
+    upsert(totals, table, ["key"])
+    spark.createDataFrame([(f,) for f in pending_files], "file string").write.mode("append").parquet(folded_path)
+    return pending_files
 
 
 def upsert_daily_stats(spark: SparkSession, base_dir: str, table: str | None = None,

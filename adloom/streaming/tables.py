@@ -20,10 +20,11 @@ LINE_SCHEMA = StructType([StructField("file", StringType()), StructField("offset
                           StructField("line", StringType())])
 
 
-def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path`` (optionally with a fixed schema), or None when nothing is there yet."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 

@@ -74,3 +74,18 @@ def test_catalog_lists_databases(spark, scratch_dir):
 
     create_database(spark, "adloom_listed", f"{scratch_dir}/listed.db")
     assert "adloom_listed" in [r[0] for r in list_databases(spark).collect()]
+
+
+def test_measure_fold_recovers_after_a_stop(spark, sf_small, scratch_dir):
+    from adloom.operators.stats import group_stats
+    from adloom.sources.measures import readable_measures
+
+    lines = read_lines(spark, sf_small, "measure_lines")
+    table, log = f"{scratch_dir}/stats", f"{scratch_dir}/applied"
+    # A run that stopped right after writing the partials: nothing folded yet.
+    (group_stats(readable_measures(lines), ["file", "key"]).write.partitionBy("file")
+     .parquet(f"{log}/partials"))
+    assert incremental.apply_measure_files(spark, lines, table, log) != []
+    assert_same(spark.read.parquet(table).select("key", "count", "sum", "max", "min"),
+                equivalent_sql("upsert_daily_stats"), sf_small)
+    assert incremental.apply_measure_files(spark, lines, table, log) == []
