@@ -84,3 +84,61 @@ def test_split_by_class_rows_and_shards(spark, sf_small):
     assert set(negatives) <= set(range(79))
     mean = sum(negatives.values()) / 79
     assert len(negatives) > 60 and max(negatives.values()) <= 4 * mean + 3
+
+
+def test_consolidated_log_layout(spark, sf_small, scratch_dir):
+    from adloom.plans.layouts import consolidate_logs
+
+    out = f"{scratch_dir}/consolidated"
+    rows = consolidate_logs(spark, sf_small, out_dir=out)
+    files = _files(out, ".gz")
+    assert 1 <= len(files) <= 10
+    owner, total = {}, 0
+    for path in files:
+        with gzip.open(path, "rt", encoding="utf-8") as fh:
+            trackers = [line.split("\t", 1)[0] for line in fh.read().split("\n") if line]
+        total += len(trackers)
+        assert trackers == sorted(trackers, key=lambda t: t.encode("utf-8"))
+        for t in set(trackers):
+            assert owner.setdefault(t, path) == path
+    assert total == rows.count()
+
+
+def test_group_stats_shards_and_sorted_people(spark, sf_small, scratch_dir):
+    from adloom.plans.people import xml_to_delimited
+    from adloom.plans.text_jobs import group_stats
+
+    group_stats(spark, sf_small, out_dir=f"{scratch_dir}/stats").count()
+    back = spark.read.text(f"{scratch_dir}/stats")
+    for r in back.collect():
+        key = r.value.split("\t")[0]
+        expected = (ord(key[0].lower()) % 26) + 1 if key else 1
+        assert r.shard == expected
+
+    xml_to_delimited(spark, sf_small, out_dir=f"{scratch_dir}/people").count()
+    parts = sorted(p for p in os.listdir(f"{scratch_dir}/people") if p.startswith("part-"))
+    lines = []
+    for p in parts:
+        with open(f"{scratch_dir}/people/{p}", encoding="utf-8") as fh:
+            lines += [line for line in fh.read().split("\n") if line]
+    ids = [line.split("\t", 1)[0] for line in lines]
+    assert ids == sorted(ids) and len(ids) == len(set(ids))
+    assert all(line.split("\t", 1)[1].count(", ") >= 4 for line in lines)
+
+
+def test_labelled_raw_log_layout(spark, sf_small, scratch_dir):
+    from adloom.plans.layouts import labelled_raw_log
+
+    out = f"{scratch_dir}/raw"
+    rows = labelled_raw_log(spark, sf_small, out_dir=out)
+    files = _files(out, ".gz")
+    assert 1 <= len(files) <= 10
+    owner, total = {}, 0
+    for path in files:
+        with gzip.open(path, "rt", encoding="utf-8") as fh:
+            written = [line for line in fh.read().split("\n") if line]
+        total += len(written)
+        for line in written:
+            assert line.endswith(",0") or line.endswith(",1")
+            assert owner.setdefault(line.split("\t", 1)[0], path) == path
+    assert total == rows.count() == len(owner)
