@@ -89,3 +89,17 @@ def test_measure_fold_recovers_after_a_stop(spark, sf_small, scratch_dir):
     assert_same(spark.read.parquet(table).select("key", "count", "sum", "max", "min"),
                 equivalent_sql("upsert_daily_stats"), sf_small)
     assert incremental.apply_measure_files(spark, lines, table, log) == []
+
+
+def test_catalog_load_describe_and_drop(spark, sf_small, scratch_dir):
+    from adloom.sources.catalog import describe_table
+
+    rows = catalog_jobs.catalog_table_load(spark, sf_small, database="adloom_drop_test", table="titles",
+                                           location=f"{scratch_dir}/titles", drop=True)
+    assert not spark.catalog.tableExists("adloom_drop_test.titles")
+    assert rows.count() == read_lines(spark, sf_small, "title_lines").count()
+    catalog_jobs.catalog_table_load(spark, sf_small, database="adloom_drop_test", table="titles2",
+                                    location=f"{scratch_dir}/titles2")
+    info = {r.col_name: r.data_type for r in describe_table(spark, "`adloom_drop_test`.`titles2`").collect()}
+    assert info["Provider"] == "csv" and info["Type"] == "EXTERNAL"
+    assert spark.catalog.currentDatabase() == "default"
