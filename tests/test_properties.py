@@ -69,3 +69,14 @@ def test_small_lookups_are_broadcast_without_hints(spark, sf_small):
     for df in (impressions.impression_labels_per_row(spark, sf_small), messaging.delivery_report(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan
+
+
+def test_salted_labels_equal_plain_labels(spark, sf_small):
+    imps = impressions.impressions_table(spark, sf_small)
+    clicks = impressions.clicks_table(spark, sf_small)
+    rows = valid_impressions(imps).select("file", "offset", tracker(lower=True).alias("key"))
+    keys = key_set(click_lines(clicks), tracker(lower=True))
+    plain = add_label(rows, "key", keys)
+    salted = add_label(rows, "key", keys, salt_buckets=7)
+    assert salted.columns == plain.columns
+    assert _rows(salted) == _rows(plain)
