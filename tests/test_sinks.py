@@ -142,3 +142,11 @@ def test_labelled_raw_log_layout(spark, sf_small, scratch_dir):
             assert line.endswith(",0") or line.endswith(",1")
             assert owner.setdefault(line.split("\t", 1)[0], path) == path
     assert total == rows.count() == len(owner)
+
+
+def test_delivery_report_written_lines(spark, sf_small, scratch_dir):
+    from adloom.plans.messaging import delivery_report
+
+    rows = delivery_report(spark, sf_small, out_dir=f"{scratch_dir}/report").collect()
+    written = [r.value for r in spark.read.text(f"{scratch_dir}/report").collect()]
+    assert sorted(written) == sorted(f"{r.name}\t{r.status or ''}" for r in rows)
