@@ -150,3 +150,11 @@ def test_delivery_report_written_lines(spark, sf_small, scratch_dir):
     rows = delivery_report(spark, sf_small, out_dir=f"{scratch_dir}/report").collect()
     written = [r.value for r in spark.read.text(f"{scratch_dir}/report").collect()]
     assert sorted(written) == sorted(f"{r.name}\t{r.status or ''}" for r in rows)
+
+
+def test_activity_duration_is_ordered_by_user_bytes(spark, sf_small):
+    from adloom.plans.activity import activity_duration
+
+    users = [r.user for r in activity_duration(spark, sf_small).collect()]
+    assert users == sorted(users, key=lambda u: u.encode("utf-8"))
+    assert any(u[:1].isupper() for u in users) and users[0][:1].isupper()
