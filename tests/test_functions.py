@@ -65,3 +65,12 @@ def test_encoders(spark):
     assert _one(spark, ["true", "FALSE", "null", "yes", ""], flag_ordinal) == [1, 2, 0, 0, 0]
     assert _one(spark, ["", "NULL", "null", "0", "1", "clicked", None], label_from_presence) == [0, 0, 0, 1, 1, 1, 0]
     assert _one(spark, ["1299.5", "0", "", "499.99", "500", "-600", "1e3"], price_bucket) == [3, 1, 1, 1, 2, 0, 1]
+
+
+def test_nonblank_count_has_no_row_when_all_lines_are_blank(spark):
+    from adloom.operators.text import count_nonblank
+
+    blank = spark.createDataFrame([("",), (" \t",), ("\r",)], "line string")
+    assert count_nonblank(blank).collect() == []
+    mixed = blank.unionByName(spark.createDataFrame([("a\tb",), ("a\tb",)], "line string"))
+    assert [r.line_count for r in count_nonblank(mixed).collect()] == [2]
