@@ -80,3 +80,10 @@ def test_salted_labels_equal_plain_labels(spark, sf_small):
     salted = add_label(rows, "key", keys, salt_buckets=7)
     assert salted.columns == plain.columns
     assert _rows(salted) == _rows(plain)
+
+
+def test_postings_sum_to_word_counts(spark, sf_small):
+    from adloom.plans.text_jobs import count_words, word_file_postings
+
+    summed = word_file_postings(spark, sf_small).groupBy("word").agg(F.sum("n").alias("n"))
+    assert _rows(summed) == _rows(count_words(spark, sf_small))
