@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adloom.llm.language_id import identify_languages, train_trigram_model
 from adloom.llm.line_dedup import drop_site_lines
 from adloom.llm.mixing import mix_sources
+from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
 from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -87,3 +88,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     parsed = remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
     removed = F.aggregate("factors", F.lit(0).cast("long"), lambda total, factor: total + factor["length"])
     return parsed.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to, and the one kept of each group."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
