@@ -15,6 +15,8 @@ from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
 from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from adloom.llm.token_counts import count_prefix_tokens
+from adloom.llm.vector_dedup import near_duplicate_vectors
+from adloom.llm.vector_search import nearest_vectors
 
 TOKEN_LIMIT = 1024
 
@@ -93,3 +95,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to, and the one kept of each group."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each embedding, its group of near-duplicates and the one kept of each group."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
