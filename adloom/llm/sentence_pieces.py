@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from adloom.llm.piece_lattice import PieceLattice, WordCache
@@ -135,5 +136,4 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "piece_
             texts = [transducer.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*columns, text_column])
 
-    schema = rows.schema.add(text_column, "string")
-    return rows.mapInArrow(decode, schema)
+    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField(text_column, T.StringType())]))
