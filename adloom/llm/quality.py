@@ -20,7 +20,7 @@ from adloom.llm.text_features import word_buckets
 
 BITS = 18
 SAMPLE_ROWS = 12_000
-LEAST_SHARE = 0.003  # buckets in a smaller share of the sample's texts get no weight
+LEAST_SHARE, LEAST_TEXTS = 0.003, 20  # buckets in fewer of the sample's texts tell too little and get no weight
 STEPS = 250
 PENALTY = 1e-4
 
@@ -46,7 +46,7 @@ def fit_grades(texts: list[bytes | None], grades: np.ndarray) -> GradeModel:
     text, bucket = word_buckets(texts, BITS)
     once = np.unique(text << BITS | bucket)
     text, bucket = once >> BITS, once & ((1 << BITS) - 1)
-    common = np.bincount(bucket, minlength=1 << BITS) >= max(3, LEAST_SHARE * len(texts))
+    common = np.bincount(bucket, minlength=1 << BITS) >= max(LEAST_TEXTS, LEAST_SHARE * len(texts))
     text, bucket = text[common[bucket]], bucket[common[bucket]]
     columns, column = np.unique(bucket, return_inverse=True)
     top = max(int(grades.max(initial=0)), 1)
