@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_CACHED_PAIRS = 2_000_000
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_PAIRS = 400_000
+MAX_CACHED_WORDS = 300_000
 MAX_CACHED_LENGTH = 64
 
 
