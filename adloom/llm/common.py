@@ -24,6 +24,14 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     return df if total <= rows else df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(total)) < rows)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task derives from a batch of texts stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def grouped_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables of all consecutive rows with the same first column, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adloom.llm.common import bounded_sample, cut
+from adloom.llm.common import bounded_sample, cut, small_batches
 from adloom.llm.text_features import trigram_buckets
 
 BITS = 15
@@ -36,7 +36,7 @@ def train_trigram_model(labelled: DataFrame, text_column: str, language_column:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = np.bincount(trigram_buckets(text.encode("utf-8", "replace"), BITS), minlength=1 << BITS)
                 counts[language] = counts.get(language, 0) + found
@@ -60,7 +60,7 @@ def text_likelihoods(pages: DataFrame, text_column: str, table: np.ndarray) -> D
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             fits = []
             for text in batch.column(len(rest)).to_pylist():
                 counts = np.bincount(trigram_buckets((text or "").encode("utf-8", "replace"), BITS), minlength=1 << BITS)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.common import connected_components, cut, grouped_batches
+from adloom.llm.common import connected_components, cut, grouped_batches, small_batches
 from adloom.llm.word_hash import hash_runs, hash_words, mix64
 
 SHINGLE_WORDS = 5
@@ -102,7 +102,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """(id, digest, n_shingles, node, bands) per row; digest finds the text again."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch.column(2).to_pylist())
             keys = [band_keys(s).astype(np.int64) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = rows.select("digest", "text").join(wanted, "digest").dropDuplicates(["node"])
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1).to_pylist())], pa.binary())],
                                              names=["node", "shingles"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.common import bounded_sample
+from adloom.llm.common import bounded_sample, small_batches
 from adloom.llm.text_features import word_buckets
 
 BITS = 18
@@ -101,7 +101,7 @@ def grade_texts(docs: DataFrame, model: GradeModel, id_column: str = "doc_id", t
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             tails = model.tails(texts)
             chance = tails[:, least_grade - 1] if tails.shape[1] >= least_grade else np.zeros(len(texts))

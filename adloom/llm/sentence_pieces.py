@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from adloom.llm.common import small_batches
 from adloom.llm.piece_lattice import PieceLattice, WordCache
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+WORD = re.compile(" +[^ ]*|[^ ]+")
 NORMAL, BYTE = 1, 6  # piece types of the model format
 BPE = 2  # model type
 
@@ -42,18 +43,24 @@ class PieceTransducer:
             raise ValueError("only BPE models with byte fallback are supported")
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that keep the text's characters are supported")
-        self.prefix = SPACE if rules.add_dummy_prefix else ""
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        self.prefix = " " if rules.add_dummy_prefix else ""
+        # The space mark and a space mean the same, so pieces and texts are both held with plain spaces, which are shorter.
+        self.ids = {p.piece.replace(SPACE, " "): i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("a piece holds a space after other characters")
         ranks = {piece: -proto.pieces[i].score for piece, i in self.ids.items()}
-        self.lattice = PieceLattice(list(self.ids), lambda a, b: ranks.get(a + b))
+        self._ranks = ranks
         first = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.byte_ids = [first[b] for b in range(256)]
         self.byte_of = {i: b for b, i in first.items()}
         self.texts = [p.piece.replace(SPACE, " ") if p.type == NORMAL else "" for p in proto.pieces]
         self._words = WordCache()
 
+    @functools.cached_property
+    def lattice(self) -> PieceLattice:
+        """Arcs of the pieces; only encoding needs them."""
+        return PieceLattice(list(self.ids), lambda a, b: self._ranks.get(a + b))
+
     def _word_ids(self, word: str) -> bytes:
         out: list[int] = []
         for piece in self.lattice.split(word):
@@ -65,7 +72,7 @@ class PieceTransducer:
         """Ids of ``text`` as packed 32-bit integers."""
         if not text:
             return b""
-        known, words = self._words, WORD.findall(self.prefix + text.replace(" ", SPACE))
+        known, words = self._words, WORD.findall(self.prefix + text.replace(SPACE, " "))
         try:
             return b"".join([known[word] for word in words])
         except KeyError:
@@ -109,7 +116,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [transducer.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
             sizes = np.array([len(p) // 4 for p in packed], dtype=np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -130,7 +137,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "piece_
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(at)
             flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = [transducer.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]

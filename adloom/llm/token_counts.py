@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from adloom.llm.common import small_batches
 from adloom.llm.piece_lattice import PieceLattice, WordCache
 
 # The vocabulary's own split of a text into chunks that merging does not cross.
@@ -165,7 +166,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             sizes = [len(t.encode("utf-8")) if t else 0 for t in texts]
             steps = [counter.steps(t) if t else b"" for t in texts]
