@@ -74,21 +74,23 @@ def lenient_float32(c: Column | str) -> Column:
 
 
 def parse_epoch_ms(c: Column | str) -> Column:
-    """An integer field of epoch milliseconds as a bigint, NULL if not an integer."""
+    """An integer field of epoch milliseconds as a bigint, NULL if not an integer or beyond a bigint."""
     text = col_of(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
-def parse_int32(c: Column | str) -> Column:
-    """A 32-bit integer field with optional sign, NULL if not an integer or out of range."""
-    text = col_of(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the dates that can be shown.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
+def _epoch_days(epoch_ms: Column | str) -> Column:
+    return F.floor(col_of(epoch_ms) / F.lit(86_400_000))
 
 
 def utc_day(epoch_ms: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    days = F.floor(col_of(epoch_ms) / F.lit(86_400_000)).cast("int")
-    return F.date_from_unix_date(days)
+    """UTC calendar date of epoch milliseconds, independent of the session time zone; NULL outside the years 1 to 9999."""
+    days = _epoch_days(epoch_ms)
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).try_cast("int"))
 
 
 def utc_hour(epoch_ms: Column | str) -> Column:
@@ -98,4 +100,4 @@ def utc_hour(epoch_ms: Column | str) -> Column:
 
 def utc_weekday(epoch_ms: Column | str) -> Column:
     """UTC day of week of epoch milliseconds, 1 for Sunday to 7 for Saturday."""
-    return F.dayofweek(utc_day(epoch_ms))
+    return (F.pmod(_epoch_days(epoch_ms) + F.lit(4), F.lit(7)) + 1).cast("int")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 CONTROL_OR_SPACE = r"[\x00-\x20]"
 
 # A comma that is followed by an even number of double quotes up to the end of
-# the line, i.e. a comma outside any quoted field.
-QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# the line, i.e. a comma outside any quoted field. Possessive, so that a line of
+# many quotes needs no stack to step back through.
+QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 # Word separators of the classic word count: space, tab, LF, CR and form feed.
 WORD_RUN = r"[^ \t\n\r\f]+"

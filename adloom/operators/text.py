@@ -21,11 +21,6 @@ def count_nonblank(lines: DataFrame, line: str = "line") -> DataFrame:
             .where(F.col("line_count") > 0))
 
 
-def count_values(df: DataFrame, value, name: str) -> DataFrame:
-    """Occurrences ``n`` of each distinct value of a column expression."""
-    return df.groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias("n"))
-
-
 def count_tokens(lines: DataFrame, sep: str, line: str = "line") -> DataFrame:
     """Frequency of tokens split at ``sep`` (trailing empty tokens dropped, no trimming)."""
     tokens = lines.select(F.explode(split_drop_trailing(line, sep)).alias("token"))

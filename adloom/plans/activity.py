@@ -19,7 +19,7 @@ def activity_events(lines: DataFrame) -> DataFrame:
     fields = split_keep_all("line", ",")
     time_text = trim_ctl(F.get(fields, 2))
     return (lines.select(field(fields, 0).alias("user"), trim_ctl(F.get(fields, 1)).alias("event"),
-                         F.when(time_text.rlike(r"^[+-]?[0-9]{1,18}$"), time_text.cast("bigint")).alias("time"),
+                         F.when(time_text.rlike(r"^[+-]?[0-9]+$"), time_text.try_cast("bigint")).alias("time"),
                          F.size(fields).alias("n_fields"))
             .where((F.col("n_fields") >= 3) & F.col("time").isNotNull())
             .drop("n_fields"))

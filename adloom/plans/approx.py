@@ -1,6 +1,6 @@
 """Approximate reach, price quantiles and heavy words, with stated error bounds.
 
-Distinct devices use HyperLogLog++ (``approx_count_distinct``) and price
+Distinct devices use HyperLogLog sketches (``hll_sketch_agg``) and price
 quantiles use Spark's mergeable quantile summaries (``percentile_approx``):
 both are partial aggregates whose per-group state has a fixed size, so a hot
 account or category costs no more memory than a small one.
@@ -15,10 +15,11 @@ from adloom.functions.numbers import parse_double
 from adloom.operators.text import count_words
 from adloom.plans.impressions import impressions_table
 from adloom.sources.adlog import ft, valid_impressions
+from adloom.session import cut_lineage
 from adloom.sources.tables import read_lines
 
-# Relative standard deviation of the distinct-count sketch (estimates land well within 5%).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2**14 registers: exact for small groups, errors well within 5% for large ones.
+DISTINCT_SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -29,8 +30,8 @@ def approx_distinct_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     imps = valid_impressions(impressions_table(spark, base_dir))
     device = ft(12)
     return (imps.groupBy(ft(0).alias("account"))
-            .agg(F.approx_count_distinct(F.when(device != "", device), DISTINCT_RSD).cast("double")
-                 .alias("devices_est")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(device != "", device), F.lit(DISTINCT_SKETCH_BITS))), F.lit(0))
+                 .cast("double").alias("devices_est")))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,5 +62,5 @@ def approx_heavy_words(spark: SparkSession, base_dir: str, share: float = 0.005)
     Counts come from a partially aggregated word count (memory per task is
     bounded by spilling), so they are exact, which is within any error bound.
     """
-    counts = count_words(read_lines(spark, base_dir, "prose_lines"))
+    counts = cut_lineage(count_words(read_lines(spark, base_dir, "prose_lines")))
     return heavy_words(counts, share).select("word", F.col("n").alias("est_n"))

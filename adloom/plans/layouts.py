@@ -31,9 +31,9 @@ def labelled_raw_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def parse_labelled_raw(lines: DataFrame) -> DataFrame:
     """Read back ``tracker<TAB>line,label``; the tracker is taken again from the line itself."""
-    body = F.regexp_extract("value", r"^[^\t]*\t(.*),([01])$", 1)
-    label = F.regexp_extract("value", r",([01])$", 1).cast("int")
-    fields = F.regexp_replace(body, ",+$", "")
+    body = F.regexp_extract("value", r"(?s)^[^\t]*\t(.*),([01])\z", 1)
+    label = F.regexp_extract("value", r",([01])\z", 1).cast("int")
+    fields = F.regexp_replace(body, r",+\z", "")
     tracker_id = trim_ctl(F.get(F.split(fields, ",", -1), 18))
     return lines.select(tracker_id.alias("tracker_id"), body.alias("line"), label.alias("label"))
 
@@ -45,7 +45,7 @@ def labelled_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = N
     text = F.concat(F.col("tracker_id"), F.lit("\t"), F.col("line"), F.lit(","), F.col("label").cast("string"))
     target = out_dir or work_dir(spark, "labelled-raw-log")
     write_by_key_hash(rows, "tracker_id", text, target, files, compression="gzip")
-    return parse_labelled_raw(spark.read.text(target))
+    return parse_labelled_raw(spark.read.text(target, lineSep="\n"))
 
 
 def labelled_raw_log_from_folders(spark: SparkSession, impression_dir: str, click_dir: str, out_dir: str,
@@ -56,7 +56,7 @@ def labelled_raw_log_from_folders(spark: SparkSession, impression_dir: str, clic
     rows = labelled_raw_rows(impressions, clicks)
     text = F.concat(F.col("tracker_id"), F.lit("\t"), F.col("line"), F.lit(","), F.col("label").cast("string"))
     write_by_key_hash(rows, "tracker_id", text, out_dir, files, compression="gzip")
-    return parse_labelled_raw(spark.read.text(out_dir))
+    return parse_labelled_raw(spark.read.text(out_dir, lineSep="\n"))
 
 
 def consolidated_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -77,16 +77,16 @@ def consolidate_logs(spark: SparkSession, base_dir: str, out_dir: str | None = N
     text = F.concat_ws("\t", "tracker_id", "source", "line")
     target = out_dir or work_dir(spark, "consolidated-logs")
     write_by_key_hash(rows, "tracker_id", text, target, files, compression="gzip", sort_by_key=True)
-    return parse_consolidated(spark.read.text(target))
+    return parse_consolidated(spark.read.text(target, lineSep="\n"))
 
 
 # A written consolidated line: tracker, tab, source, tab, the raw line.
-CONSOLIDATED_LINE = r"^(.*?)\t(impression|click)\t(.*)$"
+CONSOLIDATED_LINE = r"(?s)^(.*?)\t(impression|click)\t(.*)\z"
 
 
 def parse_consolidated(lines: DataFrame) -> DataFrame:
     """Read back ``tracker<TAB>source<TAB>line`` lines as (source, tracker_id, line)."""
-    return lines.where(F.col("value").rlike(CONSOLIDATED_LINE)).select(
+    return lines.select(
         F.regexp_extract("value", CONSOLIDATED_LINE, 2).alias("source"),
         F.regexp_extract("value", CONSOLIDATED_LINE, 1).alias("tracker_id"),
         F.regexp_extract("value", CONSOLIDATED_LINE, 3).alias("line"))
@@ -143,7 +143,9 @@ def labelled_line_reasons(lines: DataFrame) -> DataFrame:
     label, features = split_first("line", "\t")
     pairs = F.when(features == "", F.array().cast("array<string>")).otherwise(F.split(features, " +", -1))
     bad_pair = F.exists(pairs, lambda p: ~p.rlike(r"^[0-9]+:-?[0-9]+$"))
-    indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("decimal(38,0)"))
+    # Numbers of any length compare by their digits: the longer is larger, equal lengths compare as text.
+    digits = F.transform(pairs, lambda p: F.regexp_replace(F.substring_index(p, ":", 1), "^0+(?=.)", ""))
+    indices = F.transform(digits, lambda d: F.struct(F.length(d).alias("length"), d.alias("digits")))
     # Strictly ascending exactly when sorting the distinct indices changes nothing.
     ascending = F.array_sort(F.array_distinct(indices)) == indices
     reason = (F.when(label.isNull(), "no_tab")

@@ -13,16 +13,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.strings import field, split_drop_trailing, split_quote_aware, trim_ctl
 
-# Positions of the impression fields (0-based), in file order.
-IMPRESSION_FIELDS = (
-    "accountId", "brand", "campaignId", "inverseTimestamp", "supc", "category",
-    "pagetype", "site", "sellerCode", "amount", "publisherRevenue", "pog",
-    "device_id", "email", "user_id", "adType", "url", "cookieId",
-    "trackerId", "creativeId", "timestamp", "relevancy_score", "relevancy_category", "ref_tag",
-    "offer_price", "rating", "discount", "sdplus", "no_of_rating", "created_time",
-    "normalized_rating", "os", "browser", "city", "state", "country",
-)
-POS = {name: i for i, name in enumerate(IMPRESSION_FIELDS)}
+# 0-based positions of the tracker and of an impression's time.
 TRACKER = 18
 EVENT_TIME = 20
 
@@ -38,7 +29,9 @@ def with_fields(lines: DataFrame, quote_aware: bool = True) -> DataFrame:
     fields; otherwise a plain comma split drops trailing empty fields.
     """
     parts = split_quote_aware("line") if quote_aware else split_drop_trailing("line", ",")
-    return lines.withColumn("fields", parts).withColumn("n_fields", F.size("fields").cast("int"))
+    # A filter on the fields cannot pass the generator, so each line is split once.
+    split = lines.drop("fields").select("*", F.inline(F.array(F.struct(parts.alias("fields")))))
+    return split.withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def is_header(line: Column | str = "line") -> Column:

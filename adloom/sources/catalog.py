@@ -48,6 +48,9 @@ def define_table(spark: SparkSession, database: str, table: str, location: str,
     create_database(spark, database, database_location)
     name = f"`{database}`.`{table}`"
     if replace:
+        if (spark.catalog.tableExists(f"{database}.{table}")
+                and spark.catalog.getTable(f"{database}.{table}").tableType != "EXTERNAL"):
+            raise ValueError(f"{name} is not an external table; dropping it would delete its data")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.catalog.createTable(f"{database}.{table}", path=location, source="csv", schema=schema,
@@ -62,8 +65,14 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def load_lines(spark: SparkSession, name: str, lines: DataFrame, line: str = "line") -> None:
-    """Append raw lines to the table's folder as a new text file and refresh the table."""
-    lines.select(F.col(line).alias("value")).write.mode("append").text(table_location(spark, name))
+    """Append raw lines to the table's folder as a new text file and refresh the table.
+
+    The CSV reader skips blank lines, so a blank line is written as a row of
+    empty fields, which reads as NULLs.
+    """
+    blank = "," * (len(TITLE_SCHEMA) - 1)
+    text = F.when(F.col(line).rlike(r"^[\x00-\x20]*\z"), blank).otherwise(F.col(line))
+    lines.select(text.alias("value")).write.mode("append").text(table_location(spark, name))
     spark.catalog.refreshTable(name.replace("`", ""))
 
 
