@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 MAX_CACHED_PAIRS = 400_000
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 450_000
 MAX_CACHED_LENGTH = 64
 
 

@@ -13,7 +13,7 @@ from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
-from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from adloom.llm.sentence_pieces import encode_pieces
 from adloom.llm.token_counts import count_prefix_tokens
 from adloom.llm.vector_dedup import near_duplicate_vectors
 from adloom.llm.vector_search import nearest_vectors
@@ -33,8 +33,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids and the text decoded from them."""
-    path = tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), path), path)
+    return encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("piece_bpe_32k.model"), decoded=True)
 
 
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

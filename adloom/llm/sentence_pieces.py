@@ -105,8 +105,9 @@ def _shared_model(df: DataFrame, model_path: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: its id, ``piece_ids`` (array of int) and ``n_pieces``.
+def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text",
+                  decoded: bool = False) -> DataFrame:
+    """Per document: its id, ``piece_ids`` (array of int) and ``n_pieces``; with ``decoded``, also the text they decode to.
 
     A null or empty text has no pieces. Repeated rows each get their row. The
     model file is read once here and sent to the tasks; it has a fixed size.
@@ -121,11 +122,13 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
             sizes = np.array([len(p) // 4 for p in packed], dtype=np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), ids), pa.array(sizes)],
-                                             names=["id", "piece_ids", "n_pieces"])
+            columns = {"id": batch.column(0), "piece_ids": pa.ListArray.from_arrays(pa.array(ends), ids), "n_pieces": pa.array(sizes)}
+            if decoded:
+                columns["text"] = pa.array([transducer.decode(np.frombuffer(p, dtype=np.int32)) for p in packed], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, piece_ids array<int>, n_pieces int").withColumnRenamed("id", id_column)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, piece_ids array<int>, n_pieces int" + ", text string" * decoded
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "piece_ids", text_column: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ from adloom.llm.line_dedup import drop_site_lines
 from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.queries import tokenizer_file
-from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from adloom.llm.sentence_pieces import encode_pieces
 from adloom.session import work_dir
 
 
@@ -57,8 +57,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and the text they decode to."""
-    path = tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, path), path)
+    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded=True)
 
 
 STAGES = [

@@ -150,6 +150,7 @@ def test_pieces_match_the_library_and_decode_to_the_text(docs, none):
     encoded = encode_pieces(docs, path)
     same([(r.doc_id, tuple(r.piece_ids)) for r in encoded.collect()], [(r[0], tuple(library.encode(r[1] or ""))) for r in rows()])
     same([(r.doc_id, r.text) for r in decode_pieces(encoded, path).collect()], [(r[0], r[1] or "") for r in rows()])
+    same(encode_pieces(docs, path, decoded=True).select("doc_id", "text").collect(), [(r[0], r[1] or "") for r in rows()])
     assert decode_pieces(encode_pieces(none, path), path).count() == 0
 
 
