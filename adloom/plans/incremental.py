@@ -29,9 +29,11 @@ def labels_for_days(impressions: DataFrame, clicks: DataFrame, days: list[dt.dat
 
     A click in folder C can label impressions of day C and day C - 1, so each
     click key is emitted for both days and joined to impressions on (day, key):
-    one join builds any number of days.
+    one join builds any number of days. ``final`` tells whether the next day's
+    clicks have landed; until then the day's labels may still change.
     """
     wanted = list(days)
+    complete = [d - dt.timedelta(days=1) for d in folder_days(clicks)]
     imps = (valid_impressions(impressions).withColumn("day", folder_day("file"))
             .where(F.col("day").isin(wanted)).withColumn("key", tracker(lower=True)))
     click_days = (click_lines(clicks).select(folder_day("file").alias("click_day"), tracker(lower=True).alias("key"))
@@ -40,7 +42,7 @@ def labels_for_days(impressions: DataFrame, clicks: DataFrame, days: list[dt.dat
                   .distinct().withColumn("_hit", F.lit(1)))
     labelled = imps.join(click_days, ["day", "key"], "left")
     return labelled.select("day", "file", "offset", F.col("key").alias("tracker_id"),
-                           F.coalesce("_hit", F.lit(0)).cast("int").alias("label"))
+                           F.coalesce("_hit", F.lit(0)).cast("int").alias("label"), F.col("day").isin(complete).alias("final"))
 
 
 def labels_for_day(impressions: DataFrame, clicks: DataFrame, day: dt.date) -> DataFrame:
@@ -67,11 +69,16 @@ def written_days(spark: SparkSession, table: str) -> set[dt.date]:
 
 def pending_days(spark: SparkSession, impressions: DataFrame, clicks: DataFrame, table: str,
                  require_next_day: bool = True) -> list[dt.date]:
-    """Impression days not yet written whose next day of clicks has landed (unless not required)."""
+    """Impression days to build: those whose next day of clicks has landed since they were last written.
+
+    Without ``require_next_day``, also days never written that still wait for those clicks.
+    """
     click_days = set(folder_days(clicks))
-    done = written_days(spark, table)
-    return [d for d in folder_days(impressions)
-            if d not in done and (not require_next_day or d + dt.timedelta(days=1) in click_days)]
+    stored = read_table_if_exists(spark, table)
+    done = {} if stored is None else dict(stored.groupBy("day").agg(F.min("final")).collect())  # one row per day
+    landed = {d: d + dt.timedelta(days=1) in click_days for d in folder_days(impressions)}
+    return [d for d, complete in landed.items()
+            if (complete and not done.get(d, False)) or (d not in done and not require_next_day)]
 
 
 def build_pending_days(spark: SparkSession, impressions: DataFrame, clicks: DataFrame, table: str,
@@ -87,7 +94,8 @@ def daily_label_increment(spark: SparkSession, base_dir: str, table: str | None
     """Build the labelled-impression table day by day and return all its rows.
 
     Days whose next day of clicks has landed are built first; the remaining
-    days (the latest ones) are then built with the clicks available so far.
+    days (the latest ones) are then built with the clicks available so far, and
+    built again by a later run once their next day of clicks has landed.
     """
     target = table or work_dir(spark, "daily-labels")
     imps, clicks = impressions_table(spark, base_dir), clicks_table(spark, base_dir)

@@ -11,7 +11,7 @@ exactly-once Parquet file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,10 +24,8 @@ from adloom.sources.adlog import click_lines, ft, is_header, tracker, valid_impr
 from adloom.sources.measures import readable_measures
 from adloom.streaming.tables import DEFAULT_BUCKETS, LINE_SCHEMA, upsert
 
-# Event-time slack of the click join: impressions may be logged up to two days
-# late and clicks land up to a day after them; four days keeps every match.
-JOIN_LATENESS = "4 days"
-CLICK_WINDOW = "24 hours"
+HOUR_MS = 3_600_000
+WINDOW_HOURS = 24  # a click counts for impressions up to so many hours before it
 # Files per micro-batch for jobs whose result does not depend on arrival order.
 BATCH_FILES = 16
 
@@ -157,41 +155,46 @@ def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_f
 
 
 def stream_click_labels(spark: SparkSession, impression_folder: str, click_folder: str, impressions_table: str,
-                        matches_table: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
-    """Label arriving impressions by clicks within 24 hours after them.
-
-    Two exactly-once outputs: every valid impression with a time, and the
-    impressions matched by a stream-stream left-semi join on the lower-cased
-    tracker with ``impression time <= click time <= impression time + 24 h``
-    (each impression at most once). Watermarks on both sides let Spark drop
-    join state once no later row can match.
-    :func:`click_labels` combines the two into the labelled rows.
+                        clicks_table: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
+    """Append arriving impressions and clicks, keyed and timed, to two tables that :func:`click_labels` labels.
+
+    Both outputs are exactly-once and hold every line with a readable time,
+    however late it comes, so no stream state has to wait for the other side.
     """
     imps = (valid_impressions(read_line_stream(spark, impression_folder, files_per_batch))
-            .select("file", "offset", tracker(lower=True).alias("tracker_id"),
-                    parse_epoch_ms(ft(20)).alias("event_ms"))
+            .select("file", "offset", tracker(lower=True).alias("tracker_id"), parse_epoch_ms(ft(20)).alias("event_ms"))
             .where(F.col("event_ms").isNotNull()))
+    clicks = (click_lines(read_line_stream(spark, click_folder, files_per_batch))
+              .select(tracker(lower=True).alias("tracker_id"), parse_epoch_ms(ft(20)).alias("click_ms"))
+              .where(F.col("click_ms").isNotNull()))
     run_append(imps, impressions_table, f"{checkpoint}/impressions")
-    shown = (imps.withColumn("shown_at", F.timestamp_millis("event_ms"))
-             .withWatermark("shown_at", JOIN_LATENESS).alias("i"))
-    clicked = (click_lines(read_line_stream(spark, click_folder, files_per_batch))
-               .select(tracker(lower=True).alias("click_key"), parse_epoch_ms(ft(20)).alias("click_ms"))
-               .where(F.col("click_ms").isNotNull())
-               .withColumn("clicked_at", F.timestamp_millis("click_ms"))
-               .withWatermark("clicked_at", JOIN_LATENESS).alias("c"))
-    # A left-semi join emits each matched impression once, however many clicks
-    # match it, so a key shared by many impressions and clicks yields no pairs.
-    joined = shown.join(clicked, F.expr(
-        f"i.tracker_id = c.click_key AND c.clicked_at >= i.shown_at "
-        f"AND c.clicked_at <= i.shown_at + INTERVAL {CLICK_WINDOW}"), "left_semi")
-    run_append(joined.select("file", "offset"), matches_table, f"{checkpoint}/matches")
-
-
-def click_labels(spark: SparkSession, impressions_table: str, matches_table: str) -> DataFrame:
-    """Labelled impressions from the two outputs of :func:`stream_click_labels`."""
-    shown = spark.read.parquet(impressions_table)
-    matched = spark.read.schema("file string, offset bigint").parquet(matches_table).distinct() \
-        .withColumn("label", F.lit(1))
-    return (shown.join(matched, ["file", "offset"], "left")
-            .select("file", "offset", "tracker_id", "event_ms",
-                    F.coalesce("label", F.lit(0)).cast("int").alias("label")))
+    run_append(clicks, clicks_table, f"{checkpoint}/clicks")
+
+
+def _hour(ms: str) -> Column:
+    """Whole hours since 1970, rounded down."""
+    return F.expr(f"{ms} div {HOUR_MS} - if({ms} % {HOUR_MS} < 0, 1, 0)")
+
+
+def click_labels(spark: SparkSession, impressions_table: str, clicks_table: str) -> DataFrame:
+    """Each stored impression, labelled 1 if its tracker was clicked from its time to 24 hours after it.
+
+    Clicks are reduced to the first and last one per tracker and hour. An
+    impression in hour h is clicked if the last click of h is not before it, if
+    hours h+1 to h+23 have any click, or if the first click of hour h+24 is at
+    most 24 hours after it. So each impression meets one row, and a tracker
+    with many impressions and clicks makes no pairs.
+    """
+    shown = spark.read.schema("file string, offset bigint, tracker_id string, event_ms bigint").parquet(impressions_table)
+    clicks = spark.read.schema("tracker_id string, click_ms bigint").parquet(clicks_table)
+    hours = clicks.groupBy("tracker_id", _hour("click_ms").alias("click_hour")).agg(
+        F.min("click_ms").alias("first"), F.max("click_ms").alias("last"))
+    before = hours.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS))).alias("back"))
+    reached = before.groupBy("tracker_id", (F.col("click_hour") - F.col("back")).alias("hour")).agg(
+        F.max(F.when(F.col("back") == 0, F.col("last"))).alias("same_hour"),
+        F.max(F.col("back").between(1, WINDOW_HOURS - 1)).alias("between"),
+        F.min(F.when(F.col("back") == WINDOW_HOURS, F.col("first"))).alias("last_hour"))
+    clicked = ((F.col("same_hour") >= F.col("event_ms")) | F.col("between")
+               | (F.col("last_hour") - F.col("event_ms") <= WINDOW_HOURS * HOUR_MS))
+    return (shown.withColumn("hour", _hour("event_ms")).join(reached, ["tracker_id", "hour"], "left")
+            .select("file", "offset", "tracker_id", "event_ms", F.coalesce(clicked, F.lit(False)).cast("int").alias("label")))

@@ -25,8 +25,11 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = No
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A folder without data files has no schema to read; anything else is a real failure.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def bucket_of(keys: list[str], buckets: int):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from adloom.functions.strings import folder_day
 from adloom.plans import catalog_jobs, incremental
 from adloom.plans.equivalent_sql import equivalent_sql
 from adloom.plans.impressions import clicks_table, impressions_table
@@ -32,6 +33,20 @@ def test_daily_labels_rerun_and_resume(spark, sf_small, scratch_dir):
                 equivalent_sql("daily_label_increment"), sf_small)
 
 
+def test_last_day_is_built_again_when_its_next_clicks_land(spark, sf_small, scratch_dir):
+    imps, clicks = impressions_table(spark, sf_small), clicks_table(spark, sf_small)
+    days = incremental.folder_days(imps)
+    early = clicks.where(folder_day("file") <= F.lit(days[2]))
+    imps = imps.where(folder_day("file") <= F.lit(days[2]))
+    for arrived in (early, clicks):
+        for next_day in (True, False):
+            incremental.build_pending_days(spark, imps, arrived, f"{scratch_dir}/labels", require_next_day=next_day)
+    fresh = incremental.labels_for_days(imps, clicks, days[:3])
+    early_labels = incremental.labels_for_days(imps, early, days[:3])
+    stored = spark.read.parquet(f"{scratch_dir}/labels").select(fresh.columns)
+    assert _rows(stored) == _rows(fresh) != _rows(early_labels)
+
+
 def test_measure_files_are_applied_once(spark, sf_small, scratch_dir):
     lines = read_lines(spark, sf_small, "measure_lines")
     # Made-up second delivery: the same lines again under another file name.

@@ -1,5 +1,7 @@
 """Streaming jobs on small hand-built arrivals: window edges, restarts and de-duplication."""
 
+from random import Random
+
 from adloom.streaming import jobs
 
 DAY = 86_400_000
@@ -39,6 +41,35 @@ def test_click_labels_window_edges_and_restart(spark, scratch_dir):
     assert labels == {"a": 1, "b": 1, "c": 0, "d": 0, "e": 1}
 
 
+def test_click_labels_of_days_arriving_in_reverse(spark, scratch_dir):
+    # Made-up trackers, one per day, each clicked 5 ms after its impression; "busy" is shown and clicked every day,
+    # "late" only clicked a day and an hour after it was shown. One file per micro-batch, newest day first.
+    folders = [f"{scratch_dir}/{name}" for name in ("imp", "clk", "shown", "clicked", "ckpt")]
+    for day in (9, 5, 1, 0):
+        at = T0 + day * DAY
+        _arrive(spark, folders[0], f"impressions/dt=2026-03-{day + 2:02}/a.log",
+                [_impression(f"day{day}", at), _impression("busy", at), _impression("late", at)])
+        _arrive(spark, folders[1], f"clicks/dt=2026-03-{day + 2:02}/a.log",
+                [_click(f"day{day}", at + 5), _click("busy", at + DAY // 2)])
+        jobs.stream_click_labels(spark, *folders, files_per_batch=1)
+    _arrive(spark, folders[1], "clicks/dt=2026-03-20/a.log", [_click("late", T0 + 10 * DAY + 3_600_000)])
+    jobs.stream_click_labels(spark, *folders, files_per_batch=1)
+    labels = sorted((r.tracker_id, r.label) for r in jobs.click_labels(spark, folders[2], folders[3]).collect())
+    assert labels == sorted([("day0", 1), ("day1", 1), ("day5", 1), ("day9", 1), *[("busy", 1)] * 4, *[("late", 0)] * 4])
+
+
+def test_click_labels_equal_a_pairwise_comparison(spark, scratch_dir):
+    hour, random = 3_600_000, Random(5)
+    # Made-up times around whole hours, before and after 1970, for a few trackers.
+    times = [(random.choice("abcdefgh"), random.randrange(-40, 40) * hour + random.choice((-1, 0, 1, 77))) for _ in range(400)]
+    shown, clicks = times[:300], times[300:330]
+    spark.createDataFrame([("f", i, k, t) for i, (k, t) in enumerate(shown)],
+                          "file string, offset bigint, tracker_id string, event_ms bigint").write.parquet(f"{scratch_dir}/shown")
+    spark.createDataFrame(clicks, "tracker_id string, click_ms bigint").write.parquet(f"{scratch_dir}/clicks")
+    found = {r.offset: r.label for r in jobs.click_labels(spark, f"{scratch_dir}/shown", f"{scratch_dir}/clicks").collect()}
+    assert found == {i: int(any(k == c and t <= ct <= t + DAY for c, ct in clicks)) for i, (k, t) in enumerate(shown)}
+
+
 def test_dedupe_keeps_first_arrival_once(spark, scratch_dir):
     line = _impression("X", T0)
     _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-02/a.log", [line, line])
