@@ -5,7 +5,7 @@ file per delivered log file. Jobs read them with ``readStream`` and a fixed
 schema, run with an ``availableNow`` trigger (process what has arrived, then
 stop) and keep their progress in a checkpoint folder, so a rerun picks up
 only new files. Aggregating jobs keep running totals in Spark's state store
-and upsert changed keys into a bucketed table; appending jobs use the
+and add changed rows to a table of versions; appending jobs use the
 exactly-once Parquet file sink.
 """
 
@@ -22,7 +22,7 @@ from adloom.plans.activity import activity_events
 from adloom.plans.messaging import delivery_rows, pairs, status_lookup
 from adloom.sources.adlog import click_lines, ft, is_header, tracker, valid_impressions, with_fields
 from adloom.sources.measures import readable_measures
-from adloom.streaming.tables import DEFAULT_BUCKETS, LINE_SCHEMA, upsert
+from adloom.streaming.tables import LINE_SCHEMA, write_version
 
 HOUR_MS = 3_600_000
 WINDOW_HOURS = 24  # a click counts for impressions up to so many hours before it
@@ -43,21 +43,13 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _upsert_sink(table: str, keys: list[str], buckets: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            upsert(batch, table, keys, buckets)
-        finally:
-            batch.unpersist()
-    return write
+def run_updating_aggregation(aggregated: DataFrame, table: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode; each micro-batch adds its changed rows to ``table`` as a version.
 
-
-def run_upserting_aggregation(aggregated: DataFrame, table: str, checkpoint: str, keys: list[str],
-                              buckets: int = DEFAULT_BUCKETS) -> None:
-    """Run a streaming aggregation in update mode, upserting changed keys into ``table``."""
+    :func:`adloom.streaming.tables.read_newest` gives the current rows.
+    """
     query = (aggregated.writeStream.outputMode("update")
-             .foreachBatch(_upsert_sink(table, keys, buckets))
+             .foreachBatch(lambda batch, batch_id: write_version(batch, table, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
@@ -76,14 +68,14 @@ def stream_word_counts(spark: SparkSession, prose_folder: str, table: str, check
     """Keep running word counts of arriving prose files in ``table`` (word, n)."""
     counts = (read_line_stream(spark, prose_folder, files_per_batch).select(F.explode(words("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    run_upserting_aggregation(counts, table, checkpoint, ["word"])
+    run_updating_aggregation(counts, table, checkpoint)
 
 
 def stream_group_stats(spark: SparkSession, measure_folder: str, table: str, checkpoint: str,
                        files_per_batch: int = BATCH_FILES) -> None:
     """Maintain count, sum, max and min per measure key in ``table`` as measure files arrive."""
     stats = readable_measures(read_line_stream(spark, measure_folder, files_per_batch)).groupBy("key").agg(*stats_aggs("amount"))
-    run_upserting_aggregation(stats, table, checkpoint, ["key"])
+    run_updating_aggregation(stats, table, checkpoint)
 
 
 def stream_activity_duration(spark: SparkSession, activity_folder: str, table: str, checkpoint: str,
@@ -91,8 +83,7 @@ def stream_activity_duration(spark: SparkSession, activity_folder: str, table: s
     """Maintain each user's activity span (largest minus smallest time) in ``table``."""
     spans = (activity_events(read_line_stream(spark, activity_folder, files_per_batch)).groupBy("user")
              .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time")))
-    run_upserting_aggregation(spans.withColumn("duration", F.col("last_time") - F.col("first_time")),
-                              table, checkpoint, ["user"])
+    run_updating_aggregation(spans.withColumn("duration", F.col("last_time") - F.col("first_time")), table, checkpoint)
 
 
 def stream_delivery_report(spark: SparkSession, delivery_folder: str, subscriber_lines: DataFrame,
@@ -122,7 +113,7 @@ def stream_first_seen_lines(spark: SparkSession, impression_folder: str, table:
 
     Unlike :func:`stream_dedupe_impressions`, the result does not depend on the
     order in which files arrive: the state keeps, per line digest, the line from
-    the smallest file path seen so far, and changed lines are upserted into
+    the smallest file path seen so far, and changed lines are added to
     ``table`` (line, day, first_file). The price is that state holds the line.
     """
     lines = valid_impressions(read_line_stream(spark, impression_folder, files_per_batch)).select(
@@ -130,7 +121,7 @@ def stream_first_seen_lines(spark: SparkSession, impression_folder: str, table:
     first = lines.groupBy("digest").agg(F.min_by(F.struct("line", "file"), "file").alias("first"))
     rows = first.select("digest", F.col("first.line").alias("line"), folder_day("first.file").alias("day"),
                         F.col("first.file").alias("first_file"))
-    run_upserting_aggregation(rows, table, checkpoint, ["digest"])
+    run_updating_aggregation(rows, table, checkpoint)
 
 
 def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_folder: str, table: str,

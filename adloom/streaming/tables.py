@@ -1,10 +1,13 @@
-"""Stored tables that streaming and incremental jobs update in place.
+"""Stored tables that streaming and incremental jobs keep up to date.
 
-Tables are Parquet folders partitioned by ``bucket = pmod(xxhash64(key), n)``.
-An upsert rewrites only the buckets its updates touch (dynamic partition
-overwrite): old rows of those buckets whose key is updated are dropped and
-the updates are added. Re-running the same upsert gives the same table, so a
-micro-batch replayed after a failure changes nothing.
+Streams append: each micro-batch writes its changed rows to a folder of its
+own, ``version=<batch id>``, and readers take the newest row per key. No batch
+touches what earlier ones wrote, and a batch replayed after a failure only
+replaces its own folder.
+
+Batch jobs that can run again from their input use :func:`upsert`: a Parquet
+folder partitioned by ``bucket = pmod(xxhash64(key), n)``, of which an upsert
+rewrites the buckets that its updates touch.
 """
 
 from __future__ import annotations
@@ -68,3 +71,21 @@ def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAUL
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of an upserted table, without its bucket column."""
     return spark.read.parquet(path).drop("bucket")
+
+
+def write_version(updates: DataFrame, path: str, version: int) -> None:
+    """Store ``updates`` (at most one row per key) as one version of the table at ``path``."""
+    updates.write.mode("overwrite").parquet(f"{path}/version={version}")
+
+
+def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table of versions, with its ``version``."""
+    rows = spark.read.parquet(path)
+    others = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("version")).alias("_row"))
+    return newest.select(*keys, "_row.*")
+
+
+def compact_versions(spark: SparkSession, path: str, keys: list[str], target: str) -> None:
+    """Write the newest rows of the table at ``path`` to the new folder ``target``, where a stream can go on."""
+    read_newest(spark, path, keys).repartition("version", *keys).write.partitionBy("version").parquet(target)

@@ -3,6 +3,7 @@
 from random import Random
 
 from adloom.streaming import jobs
+from adloom.streaming.tables import compact_versions, read_newest, write_version
 
 DAY = 86_400_000
 T0 = 1_772_400_000_000
@@ -87,5 +88,55 @@ def test_first_seen_lines_ignore_arrival_order(spark, scratch_dir):
     jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-02/a.log", [line])
     jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
-    rows = sorted((r.line.split(",")[18], str(r.day)) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    rows = sorted((r.line.split(",")[18], str(r.day)) for r in read_newest(spark, f"{scratch_dir}/out", ["digest"]).collect())
     assert rows == [("X", "2026-03-02"), ("Y", "2026-03-05")]
+
+
+def test_aggregating_streams_go_on_after_a_restart(spark, scratch_dir):
+    # Made-up lines; the second arrival changes one key of the first, adds one and leaves one alone.
+    cases = {
+        "words": (jobs.stream_word_counts, "word", ["n"], ["a b a"], ["a c"], [("a", 3), ("b", 1), ("c", 1)]),
+        "stats": (jobs.stream_group_stats, "key", ["count", "sum", "max", "min"], ["k\tx\t2", "m\tx\t7"], ["k\ty\t-3", "n\ty\t1"],
+                  [("k", 2, -1.0, 2.0, -3.0), ("m", 1, 7.0, 7.0, 7.0), ("n", 1, 1.0, 1.0, 1.0)]),
+        "spans": (jobs.stream_activity_duration, "user", ["duration"], ["u,START,100", "v,START,5"], ["u,STOP,160", "w,START,9"],
+                  [("u", 60), ("v", 0), ("w", 0)]),
+    }
+    for name, (job, key, columns, first, second, expected) in cases.items():
+        arrivals, table, checkpoint = (f"{scratch_dir}/{name}-{part}" for part in ("in", "table", "checkpoint"))
+        _arrive(spark, arrivals, "a.txt", first)
+        job(spark, arrivals, table, checkpoint)
+        _arrive(spark, arrivals, "b.txt", second)
+        for _ in range(2):  # the second run finds nothing new
+            job(spark, arrivals, table, checkpoint)
+            assert sorted(map(tuple, read_newest(spark, table, [key]).select(key, *columns).collect())) == expected
+
+
+def test_appending_streams_go_on_after_a_restart(spark, scratch_dir):
+    d = scratch_dir
+    lines = "file string, offset bigint, line string"
+    # Made-up subscribers, codes and log lines.
+    subscribers = spark.createDataFrame([("s", 0, "1, Ann"), ("s", 9, "2, Bo")], lines)
+    codes = spark.createDataFrame([("c", 0, "7, delivered")], lines)
+    for file, line in (("a.txt", "1, 7"), ("b.txt", "2, 8")):
+        _arrive(spark, f"{d}/deliveries", file, [line])
+        jobs.stream_delivery_report(spark, f"{d}/deliveries", subscribers, codes, f"{d}/report", f"{d}/report-checkpoint")
+    rows = sorted(map(tuple, spark.read.parquet(f"{d}/report").select("phone", "name", "code", "status").collect()))
+    assert rows == [("1", "Ann", "7", "delivered"), ("2", "Bo", "8", None)]
+    for day in ("2026-03-02", "2026-03-03"):
+        _arrive(spark, f"{d}/imp", f"impressions/dt={day}/a.log", [_impression(day, T0), "short,line"])
+        _arrive(spark, f"{d}/clk", f"clicks/dt={day}/a.log", [_click(day, T0)])
+        jobs.stream_consolidate_logs(spark, f"{d}/imp", f"{d}/clk", f"{d}/all", f"{d}/rejected", f"{d}/all-checkpoint")
+    rows = sorted((r.source, str(r.day), r.tracker_id) for r in spark.read.parquet(f"{d}/all").collect())
+    assert rows == [(source, day, day) for source in ("click", "impression") for day in ("2026-03-02", "2026-03-03")]
+    assert spark.read.parquet(f"{d}/rejected").count() == 2
+
+
+def test_a_replayed_version_changes_nothing_else(spark, scratch_dir):
+    old, new = (spark.createDataFrame(rows, "k string, n int") for rows in ([("a", 1), ("b", 1)], [("a", 2), ("c", None)]))
+    write_version(old, f"{scratch_dir}/t", 0)
+    for _ in range(2):
+        write_version(new, f"{scratch_dir}/t", 1)
+    expected = [("a", 2, 1), ("b", 1, 0), ("c", None, 1)]
+    assert sorted(map(tuple, read_newest(spark, f"{scratch_dir}/t", ["k"]).collect())) == expected
+    compact_versions(spark, f"{scratch_dir}/t", ["k"], f"{scratch_dir}/compacted")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/compacted").collect())) == expected
