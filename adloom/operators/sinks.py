@@ -37,24 +37,23 @@ def initial_shard(key: Column | str, shards: int = 26) -> Column:
 
 
 def write_by_initial(df: DataFrame, key: str, text: Column | str, out: str, shards: int = 26,
-                     mode: str = "errorifexists", files_per_shard: int = 1) -> None:
+                     mode: str = "errorifexists") -> None:
     """Write text lines into ``shard=N`` folders by the first character of ``key``.
 
-    Each shard folder gets ``files_per_shard`` files (equal keys stay in one
-    file); raise it when a shard holds many rows, e.g. when writing raw rows
-    rather than one aggregate per key.
+    Adaptive execution splits a large shard over several tasks, a file each.
     """
-    with_shard = df.withColumn("shard", initial_shard(key, shards)).withColumn(
-        "_file", F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_shard)))
-    laid_out = with_shard.repartition(shards * files_per_shard, "shard", "_file")
+    laid_out = df.withColumn("shard", initial_shard(key, shards)).hint("rebalance", F.col("shard"))
     write_text(laid_out, text, out, mode=mode, partition_by=["shard"])
 
 
-def write_by_key_hash(df: DataFrame, key: str, text: Column | str, out: str, files: int,
+def write_by_key_hash(df: DataFrame, key: str, text: Column | str, out: str, files: int | None = None,
                       compression: str | None = "gzip", sort_by_key: bool = False,
                       mode: str = "errorifexists") -> None:
-    """Write ``files`` text files in which equal keys share a file; optionally each file sorted by key."""
-    laid_out = df.repartition(files, key)
+    """Write text files in which equal keys share a file; optionally each file sorted by key.
+
+    Without ``files``, their number follows the size of the data, up to the session's shuffle partitions.
+    """
+    laid_out = df.repartition(files, key) if files else df.repartition(key)
     if sort_by_key:
         laid_out = laid_out.sortWithinPartitions(key)
     write_text(laid_out, text, out, mode=mode, compression=compression)
@@ -68,19 +67,14 @@ def class_shard(label: Column | str, payload: Column | str, shards: int, positiv
     return F.when(lab.cast("string") == positive, F.lit(shards - 1)).otherwise(spread).cast("int")
 
 
-def write_by_class(df: DataFrame, label: str, text: Column | str, out: str, shards: int,
-                   compression: str | None = "gzip", mode: str = "errorifexists", positive_files: int = 8) -> None:
-    """Write labelled lines into ``label=L/shard=N`` folders; the label also stays inside each line.
+def write_by_class(df: DataFrame, label: str, text: Column | str, out: str,
+                   compression: str | None = "gzip", mode: str = "errorifexists") -> None:
+    """Write labelled lines with a ``shard`` column into ``label=L/shard=N`` folders; the label also stays in each line.
 
-    Negatives spread evenly over their ``shards - 1`` folders, one file each.
-    All positives share the last shard folder, which is split into
-    ``positive_files`` files by a stable hash of the line, so no single task
-    writes the whole positive class.
+    Adaptive execution splits a large shard over several tasks, a file each, so
+    no task writes a whole class however many rows it has.
     """
-    payload = F.col(text) if isinstance(text, str) else text
-    last = F.col("shard") == F.lit(shards - 1)
-    part = F.when(last, F.pmod(F.xxhash64(payload), F.lit(positive_files))).otherwise(F.lit(0))
-    laid_out = df.withColumn("_file", part).repartition(shards + positive_files, label, "shard", "_file")
+    laid_out = df.hint("rebalance", F.col(label), F.col("shard"))
     write_text(laid_out, text, out, mode=mode, compression=compression, partition_by=[label, "shard"])
 
 

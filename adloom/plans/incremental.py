@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adloom.functions.strings import folder_day
 from adloom.operators.stats import group_stats, merge_stats
 from adloom.plans.impressions import clicks_table, impressions_table
-from adloom.session import work_dir
+from adloom.session import cut_lineage, work_dir
 from adloom.sources.adlog import click_lines, tracker, valid_impressions
 from adloom.sources.measures import readable_measures
 from adloom.sources.tables import read_lines
@@ -122,11 +122,9 @@ def apply_person_lines(lines: DataFrame, directory: str) -> None:
 
 
 def upsert_person_directory(spark: SparkSession, base_dir: str, directory: str | None = None) -> DataFrame:
-    """Apply every XML person file in path order to a directory table; return the directory."""
+    """Apply all XML person files to a directory table, later paths over earlier ones; return the directory."""
     target = directory or work_dir(spark, "person-directory")
-    lines = read_lines(spark, base_dir, "person_xml")
-    for path in sorted(r[0] for r in lines.select("file").distinct().collect()):
-        apply_person_lines(lines.where(F.col("file") == path), target)
+    apply_person_lines(read_lines(spark, base_dir, "person_xml"), target)
     return read_upserted(spark, target).select(*PERSON_FIELDS)
 
 
@@ -134,7 +132,7 @@ def upsert_person_directory(spark: SparkSession, base_dir: str, directory: str |
 PARTIALS_SCHEMA = "key string, count bigint, sum double, max double, min double, file string"
 
 
-def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, applied_log: str) -> list[str]:
+def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, applied_log: str) -> int:
     """Fold the statistics of measure files not applied yet into the stored per-key table.
 
     Three idempotent steps, so a run stopped at any point can simply be rerun:
@@ -146,10 +144,11 @@ def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, appli
     3. the folded files are recorded in ``<applied_log>/folded``.
 
     A file is applied once however often it is delivered or the job is rerun.
-    Returns the files folded by this run.
+    Returns how many files this run folded; files without a readable line count too.
     """
     partials_path, folded_path = f"{applied_log}/partials", f"{applied_log}/folded"
     stored_partials = read_table_if_exists(spark, partials_path, PARTIALS_SCHEMA)
+    arrived = lines.select("file").distinct()
     if stored_partials is not None:
         lines = lines.join(stored_partials.select("file").distinct(), "file", "left_anti")
     partials = group_stats(readable_measures(lines), ["file", "key"])
@@ -157,17 +156,18 @@ def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, appli
      .partitionBy("file").parquet(partials_path))
     all_partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
     folded = read_table_if_exists(spark, folded_path)
-    pending = all_partials.select("file").distinct()
+    pending = all_partials.select("file").union(arrived).distinct()
     if folded is not None:
         pending = pending.join(folded, "file", "left_anti")
-    pending_files = sorted(r[0] for r in pending.collect())
-    if not pending_files:
-        return []
-    touched = all_partials.where(F.col("file").isin(pending_files)).select("key").distinct()
-    totals = merge_stats(all_partials.join(touched, "key"), "key")
+    pending = cut_lineage(pending)
+    count = pending.count()
+    if not count:
+        return 0
+    touched = all_partials.join(pending, "file", "left_semi").select("key").distinct()
+    totals = merge_stats(all_partials.join(touched.withColumnRenamed("key", "_touched"), F.col("key").eqNullSafe(F.col("_touched"))), "key")
     upsert(totals, table, ["key"])
-    spark.createDataFrame([(f,) for f in pending_files], "file string").write.mode("append").parquet(folded_path)
-    return pending_files
+    pending.write.mode("append").parquet(folded_path)
+    return count
 
 
 def upsert_daily_stats(spark: SparkSession, base_dir: str, table: str | None = None,

@@ -68,7 +68,7 @@ def consolidated_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def consolidate_logs(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     files: int = RAW_LOG_FILES) -> DataFrame:
+                     files: int | None = None) -> DataFrame:
     """Merge validated impression and click lines into gzip files by tracker, each file ordered by tracker.
 
     Written lines are ``tracker<TAB>source<TAB>line``.
@@ -117,7 +117,7 @@ def resplit_labelled(spark: SparkSession, base_dir: str, out_dir: str | None = N
     pairs = labelled_pairs(read_lines(spark, base_dir, "labelled_lines"))
     laid_out = pairs.withColumn("shard", class_shard("label", "features", shards))
     target = out_dir or work_dir(spark, "resplit-labelled")
-    write_by_class(laid_out, "label", labelled_text(), target, shards, compression="gzip")
+    write_by_class(laid_out, "label", labelled_text(), target, compression="gzip")
     return read_back_pairs(spark, target).select("label", "features")
 
 
@@ -125,7 +125,7 @@ def resplit_labelled_folder(spark: SparkSession, in_dir: str, out_dir: str, shar
     """:func:`resplit_labelled` over raw files: every (gzip) text file below ``in_dir``."""
     pairs = labelled_pairs(read_text_lines(spark, in_dir))
     laid_out = pairs.withColumn("shard", class_shard("label", "features", shards))
-    write_by_class(laid_out, "label", labelled_text(), out_dir, shards, compression="gzip")
+    write_by_class(laid_out, "label", labelled_text(), out_dir, compression="gzip")
     return read_back_pairs(spark, out_dir).select("label", "features")
 
 
@@ -134,7 +134,7 @@ def split_by_class(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     pairs = labelled_pairs(read_lines(spark, base_dir, "labelled_lines"))
     laid_out = pairs.withColumn("shard", class_shard("label", "features", shards))
     target = out_dir or work_dir(spark, "split-by-class")
-    write_by_class(laid_out, "label", labelled_text(), target, shards, compression=None)
+    write_by_class(laid_out, "label", labelled_text(), target, compression=None)
     return read_back_pairs(spark, target)
 
 

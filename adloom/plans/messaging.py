@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.strings import split_first
 from adloom.operators.sinks import render_fields, write_text
-from adloom.session import work_dir
+from adloom.session import cut_lineage, work_dir
 from adloom.sources.tables import read_lines
 
 
@@ -56,7 +56,7 @@ def delivery_rows(subs: DataFrame, dels: DataFrame, codes: DataFrame) -> DataFra
 
 def delivery_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each subscriber's delivery status in words, also written as ``name<TAB>status`` text lines."""
-    rows = delivery_rows(subscribers(spark, base_dir), deliveries(spark, base_dir), status_codes(spark, base_dir))
+    rows = cut_lineage(delivery_rows(subscribers(spark, base_dir), deliveries(spark, base_dir), status_codes(spark, base_dir)))
     write_text(rows, render_fields("name", "status"), out_dir or work_dir(spark, "delivery-report"))
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators.combine import one_row_per_key
 from adloom.operators.sinks import write_text
-from adloom.session import work_dir
+from adloom.session import cut_lineage, work_dir
 from adloom.sources.tables import read_lines
 from adloom.sources.xml import PERSON_FIELDS, person_records
 
@@ -44,6 +44,6 @@ def delimited_line() -> F.Column:
 
 def xml_to_delimited(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest record per person id, sorted by id as text and written as delimited lines."""
-    people = latest_per_id(records(spark, base_dir)).orderBy("id")
+    people = cut_lineage(latest_per_id(records(spark, base_dir)).orderBy("id"))
     write_text(people, delimited_line(), out_dir or work_dir(spark, "people-delimited"))
     return people

@@ -137,7 +137,7 @@ def rows_per_impression(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 def write_training_set(spark: SparkSession, rows: DataFrame, out_dir: str, shards: int) -> DataFrame:
     """Write LIBSVM lines by class (positives in the last shard) and read them back as (label, shard, line)."""
     laid_out = rows.withColumn("shard", class_shard("label", "text", shards))
-    write_by_class(laid_out, "label", "text", out_dir, shards)
+    write_by_class(laid_out, "label", "text", out_dir)
     back = spark.read.text(out_dir)
     return back.select(F.col("label").cast("int").alias("label"), F.col("shard").cast("int").alias("shard"),
                        F.col("value").alias("line"))

@@ -52,9 +52,9 @@ def test_measure_files_are_applied_once(spark, sf_small, scratch_dir):
     # Made-up second delivery: the same lines again under another file name.
     again = lines.withColumn("file", F.concat(F.col("file"), F.lit(".redelivered")))
     table, log = f"{scratch_dir}/stats", f"{scratch_dir}/applied"
-    assert incremental.apply_measure_files(spark, lines, table, log) != []
+    assert incremental.apply_measure_files(spark, lines, table, log) > 0
     first = _rows(spark.read.parquet(table).drop("bucket"))
-    assert incremental.apply_measure_files(spark, lines, table, log) == []
+    assert incremental.apply_measure_files(spark, lines, table, log) == 0
     assert _rows(spark.read.parquet(table).drop("bucket")) == first
     incremental.apply_measure_files(spark, lines.unionByName(again), table, log)
     doubled = {r.key: r["count"] for r in spark.read.parquet(table).collect()}
@@ -100,10 +100,10 @@ def test_measure_fold_recovers_after_a_stop(spark, sf_small, scratch_dir):
     # A run that stopped right after writing the partials: nothing folded yet.
     (group_stats(readable_measures(lines), ["file", "key"]).write.partitionBy("file")
      .parquet(f"{log}/partials"))
-    assert incremental.apply_measure_files(spark, lines, table, log) != []
+    assert incremental.apply_measure_files(spark, lines, table, log) > 0
     assert_same(spark.read.parquet(table).select("key", "count", "sum", "max", "min"),
                 equivalent_sql("upsert_daily_stats"), sf_small)
-    assert incremental.apply_measure_files(spark, lines, table, log) == []
+    assert incremental.apply_measure_files(spark, lines, table, log) == 0
 
 
 def test_catalog_load_describe_and_drop(spark, sf_small, scratch_dir):

@@ -40,7 +40,7 @@ def test_class_layout_puts_positives_in_last_shard(spark):
     rows = [("1" if i % 9 == 0 else "0", f"{i}:1 ") for i in range(500)]
     df = spark.createDataFrame(rows, "label string, features string")
     laid = df.withColumn("shard", class_shard("label", "features", 10))
-    write_by_class(laid, "label", F.concat_ws("\t", "label", "features"), f"{root}/out", 10, compression=None)
+    write_by_class(laid, "label", F.concat_ws("\t", "label", "features"), f"{root}/out", compression=None)
     back = spark.read.text(f"{root}/out")
     assert back.count() == 500
     assert {r.shard for r in back.where("label = 1").select("shard").distinct().collect()} == {9}
@@ -49,6 +49,20 @@ def test_class_layout_puts_positives_in_last_shard(spark):
     assert back.where(F.substring_index("value", "\t", 1).cast("int") != F.col("label")).count() == 0
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(0, 60_000, 1, 8).select(F.lit(1).alias("label"), F.lit(9).alias("shard"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "256k")
+    try:
+        write_by_class(rows, "label", "line", f"{scratch_dir}/out", compression=None)
+    finally:
+        spark.conf.set(advisory, before)
+    back = spark.read.text(f"{scratch_dir}/out")
+    assert back.select("value").distinct().count() == 60_000
+    assert back.select(F.input_file_name()).distinct().count() > 3
+
+
 def test_initial_shards(spark, scratch_dir):
     df = spark.createDataFrame([("apple",), ("G77",), ("élan",), ("",)], "k string")
     shards = {r.k: r.s for r in df.select("k", initial_shard("k").alias("s")).collect()}
