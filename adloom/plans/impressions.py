@@ -324,6 +324,14 @@ def label_balance_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count(F.when(F.col("label") == 0, 1)).alias("negatives")))
 
 
+def campaign_ctr_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, clicked impressions and click-through rate per campaign and delivery-day folder."""
+    rows = labelled_impressions(spark, base_dir, lower=True, columns=[ft(2).alias("campaign"), folder_day("file").alias("day")])
+    return (rows.groupBy("campaign", "day")
+            .agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("bigint").alias("clicks"))
+            .withColumn("ctr", _rate("clicks", "impressions")))
+
+
 def late_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivery-day folder: lines with a time, and those whose UTC event day is before or after it."""
     imps = valid_impressions(impressions_table(spark, base_dir))
