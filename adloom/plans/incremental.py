@@ -21,7 +21,7 @@ from adloom.sources.adlog import click_lines, tracker, valid_impressions
 from adloom.sources.measures import readable_measures
 from adloom.sources.tables import read_lines
 from adloom.sources.xml import PERSON_FIELDS, person_records
-from adloom.streaming.tables import read_table_if_exists, read_upserted, upsert
+from adloom.streaming.tables import append_version, read_newest, read_table_if_exists
 
 
 def labels_for_days(impressions: DataFrame, clicks: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -104,12 +104,15 @@ def daily_label_increment(spark: SparkSession, base_dir: str, table: str | None
     return spark.read.parquet(target).select("day", "file", "offset", "tracker_id", "label")
 
 
+# A person's newest record is the one that starts last, by file path and offset.
+RECORD_ORDER = ("source_file", "source_offset")
+
+
 def apply_person_lines(lines: DataFrame, directory: str) -> None:
-    """Merge the person records of the given XML lines into the directory keyed by id.
+    """Add the person records of the given XML lines to the directory, the newest of each id.
 
-    The newest record per id wins, ordering by (file path, offset), both within
-    the applied lines and against the stored row, so applying files in path
-    order replaces older records and re-applying a file changes nothing.
+    :func:`person_directory` picks the newest record of all runs by its place,
+    so files may be applied in any order and again.
     """
     recs = person_records(lines).where(F.col("id").isNotNull())
     latest = (recs.groupBy("id")
@@ -117,15 +120,19 @@ def apply_person_lines(lines: DataFrame, directory: str) -> None:
                                      F.col("offset").alias("source_offset")),
                              F.struct("file", "offset")).alias("r"))
               .select("id", "r.*"))
-    upsert(latest.withColumn("source_order", F.struct("source_file", "source_offset")), directory, ["id"],
-           keep_newer="source_order")
+    append_version(latest, directory)
+
+
+def person_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """The newest record of each person in the directory."""
+    return read_newest(spark, directory, ["id"], RECORD_ORDER).select(*PERSON_FIELDS)
 
 
 def upsert_person_directory(spark: SparkSession, base_dir: str, directory: str | None = None) -> DataFrame:
     """Apply all XML person files to a directory table, later paths over earlier ones; return the directory."""
     target = directory or work_dir(spark, "person-directory")
     apply_person_lines(read_lines(spark, base_dir, "person_xml"), target)
-    return read_upserted(spark, target).select(*PERSON_FIELDS)
+    return person_directory(spark, target)
 
 
 # Stored partial statistics; ``file`` is the partition column, read as text.
@@ -140,7 +147,7 @@ def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, appli
     1. each new file's per-key partial statistics are written as its own
        partition of ``<applied_log>/partials`` (a rerun rewrites the same rows);
     2. for every key of the partials not yet folded, the total is recomputed
-       from all stored partials of that key (never incremented) and upserted;
+       from all stored partials of that key (never incremented) and appended as a new version;
     3. the folded files are recorded in ``<applied_log>/folded``.
 
     A file is applied once however often it is delivered or the job is rerun.
@@ -165,7 +172,7 @@ def apply_measure_files(spark: SparkSession, lines: DataFrame, table: str, appli
         return 0
     touched = all_partials.join(pending, "file", "left_semi").select("key").distinct()
     totals = merge_stats(all_partials.join(touched.withColumnRenamed("key", "_touched"), F.col("key").eqNullSafe(F.col("_touched"))), "key")
-    upsert(totals, table, ["key"])
+    append_version(totals, table)
     pending.write.mode("append").parquet(folded_path)
     return count
 
@@ -176,4 +183,4 @@ def upsert_daily_stats(spark: SparkSession, base_dir: str, table: str | None = N
     target = table or work_dir(spark, "daily-stats")
     log = applied_log or f"{target}-applied"
     apply_measure_files(spark, read_lines(spark, base_dir, "measure_lines"), target, log)
-    return read_upserted(spark, target).select("key", "count", "sum", "max", "min")
+    return read_newest(spark, target, ["key"]).select("key", "count", "sum", "max", "min")

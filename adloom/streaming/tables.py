@@ -1,13 +1,9 @@
 """Stored tables that streaming and incremental jobs keep up to date.
 
-Streams append: each micro-batch writes its changed rows to a folder of its
-own, ``version=<batch id>``, and readers take the newest row per key. No batch
-touches what earlier ones wrote, and a batch replayed after a failure only
-replaces its own folder.
-
-Batch jobs that can run again from their input use :func:`upsert`: a Parquet
-folder partitioned by ``bucket = pmod(xxhash64(key), n)``, of which an upsert
-rewrites the buckets that its updates touch.
+Jobs append: each micro-batch or run writes its changed rows to a folder of its
+own, ``version=<number>``, and readers take the newest row per key. No run
+touches what earlier ones wrote, so a stop at any point loses nothing, and a
+batch replayed after a failure only replaces its own folder.
 """
 
 from __future__ import annotations
@@ -17,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-DEFAULT_BUCKETS = 16
 # Schema of line-table files arriving in a stream folder.
 LINE_SCHEMA = StructType([StructField("file", StringType()), StructField("offset", LongType()),
                           StructField("line", StringType())])
@@ -35,57 +30,26 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = No
         raise
 
 
-def bucket_of(keys: list[str], buckets: int):
-    """Bucket number of the key columns: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS,
-           keep_newer: str | None = None) -> None:
-    """Merge ``updates`` (at most one row per key) into the bucketed Parquet table at ``path``.
-
-    With ``keep_newer`` set to an ordering column, a stored row survives when
-    its value in that column is greater than the update's (so replaying older
-    data never overwrites newer rows).
-    """
-    spark = updates.sparkSession
-    upd = updates.withColumn("bucket", bucket_of(keys, buckets))
-    stored = read_table_if_exists(spark, path)
-    if stored is None:
-        merged = upd
-    else:
-        # The touched-bucket list has at most ``buckets`` rows, so broadcasting it is bounded.
-        touched = F.broadcast(upd.select("bucket").distinct())
-        old = stored.join(touched, "bucket")
-        if keep_newer is None:
-            merged = old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
-        else:
-            both = old.withColumn("_rank", F.lit(1)).unionByName(upd.withColumn("_rank", F.lit(0)))
-            best = both.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in both.columns if c not in keys]),
-                                                    F.struct(keep_newer, "_rank")).alias("_row"))
-            merged = best.select(*keys, "_row.*").drop("_rank")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of an upserted table, without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
-
-
 def write_version(updates: DataFrame, path: str, version: int) -> None:
     """Store ``updates`` (at most one row per key) as one version of the table at ``path``."""
     updates.write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
-def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of each key in a table of versions, with its ``version``."""
+def append_version(updates: DataFrame, path: str) -> None:
+    """Store ``updates`` (at most one row per key) as the version after all that the table at ``path`` has."""
+    stored = read_table_if_exists(updates.sparkSession, path)
+    last = None if stored is None else stored.agg(F.max("version")).first()[0]
+    write_version(updates, path, 0 if last is None else last + 1)
+
+
+def read_newest(spark: SparkSession, path: str, keys: list[str], order: tuple[str, ...] = ("version",)) -> DataFrame:
+    """The newest row of each key in a table of versions, with its ``version``; the row largest in ``order`` is the newest."""
     rows = spark.read.parquet(path)
     others = [c for c in rows.columns if c not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("version")).alias("_row"))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return newest.select(*keys, "_row.*")
 
 
-def compact_versions(spark: SparkSession, path: str, keys: list[str], target: str) -> None:
-    """Write the newest rows of the table at ``path`` to the new folder ``target``, where a stream can go on."""
-    read_newest(spark, path, keys).repartition("version", *keys).write.partitionBy("version").parquet(target)
+def compact_versions(spark: SparkSession, path: str, keys: list[str], target: str, order: tuple[str, ...] = ("version",)) -> None:
+    """Write the newest rows of the table at ``path`` to the new folder ``target``, where jobs can go on."""
+    read_newest(spark, path, keys, order).repartition("version", *keys).write.partitionBy("version").parquet(target)

@@ -8,6 +8,7 @@ from adloom.plans.equivalent_sql import equivalent_sql
 from adloom.plans.impressions import clicks_table, impressions_table
 from adloom.sources.catalog import define_table
 from adloom.sources.tables import read_lines
+from adloom.streaming.tables import read_newest
 from tests.oracle import assert_same, normalized
 
 
@@ -15,6 +16,10 @@ def _rows(df):
     return normalized(df.collect())
 
 
+def _totals(spark, table):
+    return read_newest(spark, table, ["key"]).select("key", "count", "sum", "max", "min")
+
+
 def test_daily_labels_rerun_and_resume(spark, sf_small, scratch_dir):
     table = f"{scratch_dir}/labels"
     imps, clicks = impressions_table(spark, sf_small), clicks_table(spark, sf_small)
@@ -53,24 +58,22 @@ def test_measure_files_are_applied_once(spark, sf_small, scratch_dir):
     again = lines.withColumn("file", F.concat(F.col("file"), F.lit(".redelivered")))
     table, log = f"{scratch_dir}/stats", f"{scratch_dir}/applied"
     assert incremental.apply_measure_files(spark, lines, table, log) > 0
-    first = _rows(spark.read.parquet(table).drop("bucket"))
+    first = _rows(_totals(spark, table))
     assert incremental.apply_measure_files(spark, lines, table, log) == 0
-    assert _rows(spark.read.parquet(table).drop("bucket")) == first
+    assert _rows(_totals(spark, table)) == first
     incremental.apply_measure_files(spark, lines.unionByName(again), table, log)
-    doubled = {r.key: r["count"] for r in spark.read.parquet(table).collect()}
+    doubled = {r.key: r["count"] for r in _totals(spark, table).collect()}
     assert all(doubled[row[0]] == 2 * row[1] for row in first)
 
 
-def test_person_file_reapplied_changes_nothing(spark, sf_small, scratch_dir):
+def test_person_files_in_any_order_and_again(spark, sf_small, scratch_dir):
     lines = read_lines(spark, sf_small, "person_xml")
     directory = f"{scratch_dir}/people"
-    incremental.apply_person_lines(lines, directory)
-    once = _rows(spark.read.parquet(directory).drop("bucket"))
-    incremental.apply_person_lines(lines, directory)
-    assert _rows(spark.read.parquet(directory).drop("bucket")) == once
-    assert_same(spark.read.parquet(directory).select("id", "first_name", "last_name", "email", "gender",
-                                                     "ip_address"),
-                equivalent_sql("upsert_person_directory"), sf_small)
+    middle = lines.agg(F.expr("percentile_disc(0.5) within group (order by hash(file))")).first()[0]
+    later, earlier = lines.where(F.hash("file") > middle), lines.where(F.hash("file") <= middle)
+    for part in (later, earlier, later, lines):
+        incremental.apply_person_lines(part, directory)
+    assert_same(incremental.person_directory(spark, directory), equivalent_sql("upsert_person_directory"), sf_small)
 
 
 def test_catalog_loads_append(spark, sf_small, scratch_dir):
@@ -101,7 +104,7 @@ def test_measure_fold_recovers_after_a_stop(spark, sf_small, scratch_dir):
     (group_stats(readable_measures(lines), ["file", "key"]).write.partitionBy("file")
      .parquet(f"{log}/partials"))
     assert incremental.apply_measure_files(spark, lines, table, log) > 0
-    assert_same(spark.read.parquet(table).select("key", "count", "sum", "max", "min"),
+    assert_same(_totals(spark, table),
                 equivalent_sql("upsert_daily_stats"), sf_small)
     assert incremental.apply_measure_files(spark, lines, table, log) == 0
 
