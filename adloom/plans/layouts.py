@@ -51,8 +51,8 @@ def labelled_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def labelled_raw_log_from_folders(spark: SparkSession, impression_dir: str, click_dir: str, out_dir: str,
                                   files: int = RAW_LOG_FILES) -> DataFrame:
     """:func:`labelled_raw_log` over raw log files: every (gzip) text file below both folders."""
-    impressions = read_text_lines(spark, impression_dir).select("file", "line")
-    clicks = read_text_lines(spark, click_dir).select("file", "line")
+    impressions = read_text_lines(spark, impression_dir)
+    clicks = read_text_lines(spark, click_dir)
     rows = labelled_raw_rows(impressions, clicks)
     text = F.concat(F.col("tracker_id"), F.lit("\t"), F.col("line"), F.lit(","), F.col("label").cast("string"))
     write_by_key_hash(rows, "tracker_id", text, out_dir, files, compression="gzip")

@@ -3,16 +3,25 @@
 A line table has columns ``file`` (path of the source file), ``offset`` (byte
 offset of the line in that file) and ``line`` (the text without its
 terminator). Jobs read them from Parquet so that filters and column pruning
-reach the scan; :func:`read_text_lines` builds the same shape from raw text.
+reach the scan; :func:`read_line_table` builds the same shape from raw text.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Tasks get this module's functions by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_COLUMNS = ("file", "offset", "line")
 
 
@@ -31,17 +40,48 @@ def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name).select(*LINE_COLUMNS)
 
 
+def _raw_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                    F.octet_length("value").alias("size"), F.regexp_replace("value", "\r$", "").alias("line"))
+
+
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Raw text files below ``path`` as rows of (file, block_start, line).
+    """Raw text files below ``path``, plain or gzip, as (file, line). LF or CRLF ends a line."""
+    return _raw_lines(spark, path, recursive).select("file", "line")
+
 
-    ``block_start`` is the byte position of the input split the row came from;
-    together with the read order inside a split it orders a file's lines
-    without shuffling a whole file into one task. LF and CRLF both end a line.
+def read_line_table(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Raw text files below ``path``, plain or gzip, as a line table: (file, offset, line).
+
+    ``offset`` counts the bytes of the uncompressed file, without a byte order
+    mark. Each task adds up the bytes of the lines it reads; an input split
+    begins where the file's earlier splits end, which a table with one row per
+    split tells. Only compression keeps a file in one task.
     """
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    df = reader.load(path)
-    return df.select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block_start"),
-                     F.col("value").alias("line"))
+    raw = _raw_lines(spark, path, recursive)
+    splits = raw.groupBy("file", "block").agg(F.sum(F.col("size") + 1).alias("bytes"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = splits.select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("begin"))
+    placed = raw.mapInArrow(_offsets_in_split, "file string, block long, offset long, line string").join(begins, ["file", "block"])
+    return placed.select("file", (F.col("begin") + F.col("offset")).alias("offset"), "line")
+
+
+def _offsets_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file, block, offset, line) from (file, block, size, line) rows in reading order; offsets start at 0 in each split."""
+    split, at = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files, blocks = batch.column(0).dictionary_encode().indices.to_numpy(), batch.column(1).to_numpy()
+        edges = [0, *(np.flatnonzero((np.diff(files) != 0) | (np.diff(blocks) != 0)) + 1).tolist(), batch.num_rows]
+        ends = np.cumsum(batch.column(2).to_numpy().astype(np.int64) + 1)
+        offsets = np.concatenate([[0], ends[:-1]])
+        for a, b in itertools.pairwise(edges):
+            own = (batch.column(0)[a].as_py(), int(blocks[a]))
+            if own != split:
+                split, at = own, 0
+            first = offsets[a]
+            offsets[a:b] += at - first
+            at += int(ends[b - 1] - first)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(offsets), batch.column(3)], names=["file", "block", "offset", "line"])

@@ -9,7 +9,9 @@ group of about eight lines, pivoted into columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.strings import trim_ctl
@@ -23,6 +25,23 @@ ELEMENT = r"^\s*<([A-Za-z_][\w.-]*)>(.*)</\1>\s*$"
 EMPTY_ELEMENT = r"^\s*<([A-Za-z_][\w.-]*)\s*/>\s*$"
 
 
+def read_xml_elements(spark: SparkSession, path: str, schema: str, row_tag: str = RECORD_TAG) -> DataFrame:
+    """Every ``row_tag`` element of the raw XML files below ``path``: its ``file`` and the columns of ``schema``.
+
+    Child elements fill columns of their name, attributes columns named
+    ``_<attribute>``; what is missing is null. Elements may stand several to a
+    line or span lines, with or without a root element. Files are cut at the end
+    tags, so one large file is read by many tasks. An element that its file cuts
+    off ends there. Elements of one tag must not lie in each other.
+    """
+    pieces = spark.read.option("lineSep", f"</{row_tag}>").option("recursiveFileLookup", "true").text(path)
+    tag = re.escape(row_tag)
+    found = F.regexp_extract_all("value", F.lit(rf"(?s)<{tag}(?:\s[^<>]*)?/>|<{tag}(?:\s[^<>]*)?>.*"), 0)
+    elements = pieces.select(F.col("_metadata.file_path").alias("file"), F.explode(found).alias("xml"))
+    whole = F.when(F.col("xml").rlike(rf"^<{tag}[^<>]*/>$"), F.col("xml")).otherwise(F.concat("xml", F.lit(f"</{row_tag}>")))
+    return elements.select("file", F.from_xml(whole, schema, {"ignoreSurroundingSpaces": "false"}).alias("row")).select("file", "row.*")
+
+
 def decode_entities(c: Column) -> Column:
     """Decode the five predefined XML entities (``&amp;`` last, so it is not decoded twice)."""
     out = c
