@@ -33,10 +33,11 @@ def _runs(texts: list[bytes | None], window: int) -> tuple[np.ndarray, np.ndarra
     return hashes[inside], inside, starts
 
 
-def _shelf_edges(hashes: np.ndarray, shelves: int) -> np.ndarray:
-    """Where each of ``shelves`` equal ranges of hash values begins in sorted ``hashes``."""
-    width = (1 << 64) // shelves + 1
-    return np.searchsorted(hashes, np.array([k * width for k in range(1, shelves)], dtype=np.uint64))
+def _shelved(hashes: np.ndarray, shelves: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shelf (equal range of hash values) and end of each stretch of sorted ``hashes`` that lies on one shelf."""
+    shelf = ((hashes >> np.uint64(32)) * np.uint64(shelves)) >> np.uint64(32)
+    ends = np.append(np.flatnonzero(np.diff(shelf)) + 1, len(hashes)) if len(hashes) else np.empty(0, dtype=np.int64)
+    return shelf[ends - 1].astype(np.int64), ends
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW,
@@ -51,19 +52,22 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     row is an occurrence of its own.
 
     Only hashes travel between blocks: each block sends every distinct run once,
-    so a passage that a third of all documents share costs one entry a block.
+    so a passage that a third of all documents share costs one entry a block. They
+    meet on shelves, one for each range of hash values; a block writes to those
+    shelves only for which it has hashes, so the index grows with the text.
     Runs are equal if their 64-bit hashes are.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    placed = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block"), "id", "text")
+    placed = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("long").alias("block"), "id", "text")
 
     def index(table: pa.Table) -> pa.Table:
         hashes = np.unique(_runs(table["text"].to_pylist(), window)[0])
-        parts = np.split(hashes, _shelf_edges(hashes, blocks))
-        return pa.table({"shelf": pa.array(range(blocks), pa.int32()), "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-                         "hashes": pa.array([p.tobytes() for p in parts], pa.binary())})
+        shelf, ends = _shelved(hashes, blocks)
+        parts = [hashes[a:b].tobytes() for a, b in itertools.pairwise([0, *ends.tolist()])]
+        return pa.table({"shelf": pa.array(shelf, pa.int64()), "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
+                         "hashes": pa.array(parts, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, dtype=np.uint64) for p in table["hashes"].to_pylist()]
@@ -76,10 +80,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raw = texts["text"].to_pylist()
         hashes, first, starts = _runs(raw, window)
         distinct, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        edges = [0, *_shelf_edges(distinct, blocks).tolist(), len(distinct)]
+        shelf, ends = _shelved(distinct, blocks)
+        stretches = dict(zip(shelf.tolist(), itertools.pairwise([0, *ends.tolist()]), strict=True))
         repeated = times > 1
         for shelf, found in zip(elsewhere["shelf"].to_pylist(), elsewhere["found"].to_pylist(), strict=True):
-            a, b = edges[shelf], edges[shelf + 1]
+            a, b = stretches[shelf]
             repeated[a:b] |= np.unpackbits(np.frombuffer(found, dtype=np.uint8), count=b - a).astype(bool)
         change = np.zeros(int(starts[-1]) + window + 1, dtype=np.int32)
         hits = first[repeated[which]]
@@ -97,8 +102,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                          "factors": pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))), "kept_text": pa.array(kept, pa.string())})
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = (placed.groupBy("block").applyInArrow(index, "shelf int, block int, hashes binary")
-             .groupBy("shelf").applyInArrow(compare, "block int, shelf int, found binary"))
+    found = (placed.groupBy("block").applyInArrow(index, "shelf long, block long, hashes binary")
+             .groupBy("shelf").applyInArrow(compare, "block long, shelf long, found binary"))
     parsed = placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         parse, f"id {kind}, n_words long, factors array<struct<start:int,length:int>>, kept_text string")
     return parsed.withColumnRenamed("id", id_column)

@@ -28,6 +28,8 @@ PROJECTIONS = 12
 CONFIDENCE_DEVIATIONS = 2.33  # normal deviations: each true neighbour passes with 99 %
 CELL_VECTORS = 8192
 SAMPLE_ROWS = 20_000
+# Larger cells are searched in parts: so many vectors, and so many of the queries that visit the cell, at a time.
+PART_VECTORS, PART_QUERIES = 16_384, 32_768
 QUERIES_AT_ONCE = 256
 
 
@@ -80,7 +82,7 @@ def grow_cells(sample: np.ndarray, total: int) -> CellTree:
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                    neighbours: int = NEIGHBOURS) -> DataFrame:
+                    neighbours: int = NEIGHBOURS, part_vectors: int = PART_VECTORS, part_queries: int = PART_QUERIES) -> DataFrame:
     """(query_id, rank, id, score): for each row of ``queries``, the ``neighbours`` rows of ``vectors`` with the largest inner product.
 
     Both tables have the same two columns; a candidate with the query's own id
@@ -137,7 +139,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
             yield pa.RecordBatch.from_arrays([pa.array(cell), *[c.take(pa.array(row)) for c in batch.columns]], names=["cell", "id", "vector", "bound"])
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        """The best candidates of one cell for each query that visits it, none farther than the query's bound."""
+        """The best candidates of one part of a cell for each query that visits it, none farther than the query's bound."""
         out: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]]
         if asked.num_rows and block.num_rows:
             points, ids = matrix(block["vector"], width), block["id"].to_numpy()
@@ -173,8 +175,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str = "ve
     visit = f"cell long, id long, vector {asked.schema['vector'].dataType.simpleString()}, bound double"
     result = "query_id long, id long, score double, length double"
 
+    def parts(rows: DataFrame, most: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / most).alias(name))
+
+    def dealt(rows: DataFrame, sizes: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one of its side's parts and meets every part of the other side."""
+        return (rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64("id", "vector"), own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+
     def searched(visits: DataFrame) -> DataFrame:
-        return visits.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(search, result)
+        # One row per cell, and the sample allows no more than SAMPLE_ROWS / 16 cells.
+        sizes = F.broadcast(cut(parts(visits, part_queries, "asking").join(parts(placed, part_vectors, "holding"), "cell")))
+        unit = ["cell", "asking", "holding"]
+        asking, holding = dealt(visits, sizes, "asking", "holding"), dealt(placed, sizes, "holding", "asking")
+        return asking.groupBy(*unit).cogroup(holding.groupBy(*unit)).applyInArrow(search, result)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     home = cut(searched(asked.mapInArrow(start, visit)))

@@ -39,6 +39,12 @@ def test_links_match_all_cosines(spark, vectors):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_search_in_parts_gives_the_same(vectors):
+    queries = vectors.where("vec_id % 20 = 0")
+    whole, parts = nearest_vectors(vectors, queries), nearest_vectors(vectors, queries, part_vectors=200, part_queries=30)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts.collect()))
+
+
 def test_search_recall_scores_and_ties(spark, vectors):
     x = np.array([r[1] for r in rows()[:1500]])
     found = nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).collect()
