@@ -1,6 +1,7 @@
 """Click-through models: Spark's weights and AUC against brute-force computations on the same rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from adloom.plans import models
 
@@ -54,3 +55,18 @@ def test_auc_matches_pairwise_count(spark, sf_small):
     assert row.rows == len(preds)
     assert abs(row.auc - expected_auc) < 1e-9
     assert abs(row.log_loss - expected_loss) < 1e-9
+
+
+def test_boosted_trees_learn_what_one_feature_alone_does_not_tell(spark):
+    # Made-up rows: the label is whether exactly one of two noisy features is high.
+    rows = spark.range(6000).select(F.xxhash64("id").alias("row"), F.array(*[F.pmod(F.xxhash64("id", F.lit(k)), F.lit(100)) / 100 for k in range(3)]).alias("values"))
+    rows = rows.withColumn("label", ((F.col("values")[0] > 0.5) != (F.col("values")[1] > 0.3)).cast("double"))
+    found = models.boosted_trees_auc(rows).first()
+    held_out = rows.where("pmod(row, 5) = 0").count()
+    assert (found.train_rows, found.test_rows) == (6000 - held_out, held_out)
+    assert found.test_auc > 0.97
+    assert models.boosted_trees_auc(rows.repartition(7)).first() == found
+    chance = rows.withColumn("label", F.pmod(F.xxhash64("row", F.lit("coin")), F.lit(2)).cast("double"))
+    assert abs(models.boosted_trees_auc(chance, max_iter=3).first().test_auc - 0.5) < 0.06
+    few = models.boosted_trees_auc(rows, max_iter=2, training_rows=1000).first()
+    assert 800 < few.train_rows < 1200 and few.test_rows == held_out
