@@ -135,14 +135,20 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                 linked &= side[:, None] != side
             if not linked.any():
                 continue
-            lists = unit["leaves"].combine_chunks()
-            owner = np.repeat(np.arange(unit.num_rows), np.diff(lists.offsets.to_numpy()))
+            # Only rows with a link, and leaves that two of them share, can tell whether a pair met before.
+            some = np.flatnonzero(linked.any(axis=1))
+            linked = linked[np.ix_(some, some)]
+            lists = unit["leaves"].combine_chunks().take(pa.array(some))
+            owner = np.repeat(np.arange(len(some)), np.diff(lists.offsets.to_numpy()))
             leaves = lists.flatten().to_numpy()
-            distinct, column = np.unique(leaves[leaves < leaf], return_inverse=True)
-            earlier = np.zeros((unit.num_rows, len(distinct)), dtype=np.float32)
-            earlier[owner[leaves < leaf], column] = 1
+            owner, leaves = owner[leaves < leaf], leaves[leaves < leaf]
+            _, column, times = np.unique(leaves, return_inverse=True, return_counts=True)
+            shared_column = np.cumsum(times > 1) - 1
+            both = times[column] > 1
+            earlier = np.zeros((len(some), int((times > 1).sum())), dtype=np.float32)
+            earlier[owner[both], shared_column[column[both]]] = 1
             linked &= earlier @ earlier.T == 0
-            nodes, copies = unit["node"].to_numpy(), unit["copies"].to_numpy()
+            nodes, copies = unit["node"].to_numpy()[some], unit["copies"].to_numpy()[some]
             counts = linked @ copies
             root = dict(star_links(nodes, linked))
             at = np.flatnonzero(counts)
