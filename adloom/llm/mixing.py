@@ -10,7 +10,7 @@ from adloom.llm.common import cut
 WEIGHTS = (5.0, 2.0, 1.0)  # given to sources in code-point order, again and again
 SHARE = 1.5  # words of the mix for each word of the input
 MOST_REPEATS = 2.0
-BLOCK_WORDS = 64
+BLOCK_WORDS = 1  # a source that wants less than half a block gets nothing, so blocks are as small as can be
 SHARD_WORDS = 1 << 17
 
 
@@ -44,26 +44,26 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                         .alias("target"))
 
 
-def shard_quotas(cells: DataFrame, block_words: int) -> DataFrame:
-    """Blocks of each source in each shard, from (shard, source, cell_size, wanted).
+def source_quotas(targets: DataFrame, block_words: int) -> DataFrame:
+    """Whole blocks of each source, from (source, source_size, target); adds ``blocks``.
 
-    A shard's blocks go one by one to the source with the highest quotient
-    wanted / (2 * blocks given + 1). All blocks with quotients certainly above
+    Blocks go one by one to the source with the highest quotient
+    target / (2 * blocks given + 1). All blocks with quotients certainly above
     the last one's are given at once; only the few around it are ranked.
     """
-    shard = Window.partitionBy("shard")
-    seats = F.round(F.sum("wanted").over(shard) / block_words)
-    counted = cells.withColumn("seats", seats).withColumn("sources", F.count("*").over(shard)).withColumn("all", F.sum("wanted").over(shard))
-    sure = F.floor(F.greatest(F.lit(0.0), F.col("wanted") * (F.col("seats") - F.col("sources") / 2) / F.col("all") - 0.5) + 1e-9)
-    most = F.ceil(F.col("wanted") * (F.col("seats") + F.col("sources") / 2 + 1) / F.col("all") + 0.5)
+    every = Window.partitionBy()  # a few rows per source
+    seats = F.round(F.sum("target").over(every) / block_words)
+    counted = targets.withColumn("seats", seats).withColumn("sources", F.count("*").over(every)).withColumn("all", F.sum("target").over(every))
+    sure = F.floor(F.greatest(F.lit(0.0), F.col("target") * (F.col("seats") - F.col("sources") / 2) / F.col("all") - 0.5) + 1e-9)
+    most = F.ceil(F.col("target") * (F.col("seats") + F.col("sources") / 2 + 1) / F.col("all") + 0.5)
     known = counted.withColumn("sure", F.when(F.col("all") > 0, sure).otherwise(0).cast("long"))
-    known = known.withColumn("open", F.col("seats") - F.sum("sure").over(shard))
+    known = known.withColumn("open", F.col("seats") - F.sum("sure").over(every))
     tried = known.withColumn("more", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("all") > 0, most - F.col("sure")).otherwise(0).cast("long"))))
     # Row 0 keeps the source in the result; row i asks for block sure + i.
-    quotient = F.when(F.col("more") > 0, F.col("wanted") / (2 * (F.col("sure") + F.col("more")) - 1)).otherwise(F.lit(-1.0))
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy(quotient.desc(), F.col("source").isNull(), "source", "more"))
+    quotient = F.when(F.col("more") > 0, F.col("target") / (2 * (F.col("sure") + F.col("more")) - 1)).otherwise(F.lit(-1.0))
+    rank = F.row_number().over(Window.orderBy(quotient.desc(), F.col("source").isNull(), "source", "more"))
     won = tried.withColumn("rank", rank).withColumn("won", ((F.col("more") > 0) & (F.col("rank") <= F.col("open"))).cast("long"))
-    return won.groupBy("shard", "source").agg((F.first("sure") + F.sum("won")).alias("blocks"))
+    return won.groupBy("source", "source_size", "target").agg((F.first("sure") + F.sum("won")).alias("blocks"))
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
@@ -71,11 +71,13 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
                 block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 7) -> DataFrame:
     """How many words of each document a mix with the wanted source weights takes.
 
-    Documents are dealt into shards of about ``shard_words`` words by a seeded
-    hash. Each shard gives every source a whole number of blocks of
-    ``block_words`` words (see :func:`shard_quotas`). A source's documents in a
-    shard lie end to end in seeded order; its blocks are taken from the start,
-    and again from the start once all are taken.
+    Each source gets a whole number of blocks of ``block_words`` words of the
+    whole mix (see :func:`source_quotas`). Documents are dealt into shards of
+    about ``shard_words`` words by a seeded hash, and a source's words are spread
+    over its shards by size; what rounding leaves over in one shard carries on to
+    the next, so the number of shards does not change what a source gives. A
+    source's documents in a shard lie end to end in seeded order; its words are
+    taken from the start, and again from the start once all are taken.
 
     Returns (id, source, size, source_size, target, taken) per row. Documents
     without words have size 0 and give nothing; a null source is a source of its
@@ -87,15 +89,16 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     sized = cut(sized)
     shards = max(1, round((sized.agg(F.sum("size")).first()[0] or 0) / shard_words))
     sized = sized.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
+    cells = cut(sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")))
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), weights, share, most_repeats)
-    wanted = (cells.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("wanted", F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0)))
-    wanted = cut(wanted)
-    quotas = shard_quotas(wanted, block_words).select(F.col("shard").alias("_shard"), F.col("source").alias("_source"), "blocks")
+    words = F.least(F.col("blocks") * block_words, F.floor(F.lit(most_repeats) * F.col("source_size")))
+    rate = F.when(F.col("source_size") > 0, words / F.col("source_size")).otherwise(0.0)
+    quotas = source_quotas(targets, block_words).select(F.col("source").alias("_source"), "source_size", "target", rate.alias("rate"))
+    up_to = F.sum("cell_size").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spread = F.floor(F.col("rate") * F.col("up_to") + 0.5) - F.floor(F.col("rate") * (F.col("up_to") - F.col("cell_size")) + 0.5)
+    plan = (cells.withColumn("up_to", up_to).join(quotas, F.col("source").eqNullSafe(F.col("_source")))
+            .select(F.col("shard").alias("_shard"), "_source", "cell_size", "source_size", "target", spread.alias("words")))
     same = (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source"))
-    plan = wanted.join(quotas, same).select("_shard", "_source", "cell_size", "source_size", "target", F.least(
-        F.col("blocks") * block_words, F.floor(F.lit(most_repeats) * F.col("cell_size"))).alias("words"))
     line = Window.partitionBy("shard", "source").orderBy("draw", "doc", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(line), F.lit(0))).join(plan, same)
     laps = F.floor(F.col("words") / F.greatest("cell_size", F.lit(1)))

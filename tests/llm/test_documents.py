@@ -115,6 +115,15 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, none):
     assert mix_sources(none).count() == 0
 
 
+def test_mix_gives_rare_sources_their_words_in_any_number_of_shards(spark):
+    source = F.when(F.col("id") == 0, "tiny").when(F.col("id") % 40 == 1, "rare").otherwise(F.concat(F.lit("s"), F.col("id") % 4))
+    short = spark.range(8000).select(F.col("id").alias("doc_id"), source.alias("source"), F.repeat(F.lit("word "), 8).alias("text"))
+    for shard_words in (100_000, 200):
+        got = mix_sources(short, shard_words=shard_words).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+        assert len(got) == 6
+        assert all(abs(r.taken - r.target) <= 1 for r in got)
+
+
 def test_site_lines_match_counts(spark, none):
     pages = [(i, "home\nline %d\nhome\n\n%s" % (i, "rare" if i < 2 else "x%d" % i), "big") for i in range(30)] + [
         (40, "home\nshort", "small"), (41, None, "small"), (42, "only", None), (43, "", None)]
