@@ -10,6 +10,7 @@ pairs. Alternating large-star and small-star steps join the links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from adloom.llm.word_hash import hash_runs, hash_words, mix64
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-# At a similarity of 0.85, a pair shares none of 29 bands of 8 minima once in 10,000 times.
-BANDS, BAND_ROWS = 29, 8
+BAND_ROWS = 8
+MISS_CHANCE = 1e-4  # chance that a pair just similar enough shares no band
 BLOCK_NODES = 128
 COLUMNS_AT_ONCE = 1 << 14
 
@@ -41,21 +42,26 @@ def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[n
     return out
 
 
-def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
+def band_count(percent: int) -> int:
+    """Bands that a pair with a similarity of ``percent`` needs to share one, but for MISS_CHANCE: 29 for 85, 51 for 80."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISS_CHANCE) / math.log1p(-(percent / 100) ** BAND_ROWS))
+
+
+def _hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
     """Multiply-add-shift functions from 64 to 32 bits."""
-    n = np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)
+    n = np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)
     return mix64(n) | np.uint64(1), mix64(n + np.uint64(1 << 32))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One key for each band of the set's signature."""
-    a, b = _hash_functions()
+    a, b = _hash_functions(bands)
     least = np.full(len(a), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 256):
         part = shingles[at:at + 256]
         np.minimum(least, (a[:, None] * part + b[:, None]).min(axis=1), out=least)
-    minima = (least >> np.uint64(32)).reshape(BANDS, BAND_ROWS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    minima = (least >> np.uint64(32)).reshape(bands, BAND_ROWS)
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
     for row in range(BAND_ROWS):
         keys = mix64(keys ^ minima[:, row])
     return keys
@@ -98,13 +104,13 @@ def star_links(nodes: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, bands: int) -> DataFrame:
     """(id, digest, n_shingles, node, bands) per row; digest finds the text again."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = shingle_sets(batch.column(2).to_pylist())
-            keys = [band_keys(s).astype(np.int64) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
+            keys = [band_keys(s, bands).astype(np.int64) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
@@ -138,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))
     rows = rows.select("id", F.xxhash64("id", "text").alias("digest"), "text")
-    signed = cut(_signatures(rows))
+    signed = cut(_signatures(rows, band_count(percent)))
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.min_by("bands", "digest").alias("bands"), F.min("digest").alias("digest"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     units = cut(_comparisons(members))

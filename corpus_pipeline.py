@@ -18,6 +18,8 @@ from adloom.llm.queries import tokenizer_file
 from adloom.llm.sentence_pieces import encode_pieces
 from adloom.session import work_dir
 
+SIMILARITY_PERCENT = 80  # documents that share this much of their text are near-duplicates
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_key``, a hash of the whole row, and ``_id``, which sorts by document id with missing ids last."""
@@ -43,7 +45,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
     keyed = _keyed(docs)
-    kept = near_duplicates(keyed, "_id").where("kept").select("_id._key")
+    kept = near_duplicates(keyed, "_id", percent=SIMILARITY_PERCENT).where("kept").select("_id._key")
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""The whole pipeline on a small table with missing values and repeated rows."""
+"""The pipeline's stages on small tables. All texts written here are made up for the tests."""
 
 from collections import Counter
 
@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 
+def test_documents_that_share_four_fifths_are_near_duplicates(spark):
+    def text(pair, other):  # 80 of 100 distinct runs of five words are shared
+        return " ".join([f"w{pair}x{k}" for k in range(84)] + [f"{other}{pair}x{k}" for k in range(10)])
+
+    docs = spark.createDataFrame([(2 * p + k, text(p, "ab"[k])) for p in range(30) for k in range(2)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
+
+
 def test_stages_keep_columns_and_hand_on_all_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns, counts = docs.columns, []
