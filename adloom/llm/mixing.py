@@ -76,8 +76,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     about ``shard_words`` words by a seeded hash, and a source's words are spread
     over its shards by size; what rounding leaves over in one shard carries on to
     the next, so the number of shards does not change what a source gives. A
-    source's documents in a shard lie end to end in seeded order; its words are
-    taken from the start, and again from the start once all are taken.
+    source's documents in a shard lie in a ring in seeded order; its words are taken
+    from a seeded point on, round after round, so long documents give the same
+    share of their words on average as short ones.
 
     Returns (id, source, size, source_size, target, taken) per row. Documents
     without words have size 0 and give nothing; a null source is a source of its
@@ -103,6 +104,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(line), F.lit(0))).join(plan, same)
     laps = F.floor(F.col("words") / F.greatest("cell_size", F.lit(1)))
     rest = F.col("words") - laps * F.col("cell_size")
-    taken = F.col("size") * laps + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    ring = F.greatest("cell_size", F.lit(1))
+    at = F.pmod(F.col("start") + F.pmod(F.xxhash64(F.lit(seed), "shard", "source"), ring), ring)
+    past_end = F.least(at + F.col("size") - F.col("cell_size"), rest)
+    taken = F.col("size") * laps + F.greatest(F.lit(0), F.least(F.col("size"), rest - at)) + F.greatest(F.lit(0), past_end)
     return placed.select(F.col("doc").alias(id_column), F.col("source").alias(source_column), "size", "source_size",
                          "target", taken.cast("long").alias("taken"))

@@ -50,9 +50,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix takes them, to the nearest whole number of times."""
+    """Documents as often as the source mix takes them; a part of a document is the chance of one more whole copy."""
     keyed = _keyed(docs)
-    taken = mix_sources(keyed, "_id").where("size > 0").groupBy("_id._key").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
+    draw = F.pmod(F.xxhash64("_key", F.lit("copy")), F.lit(1 << 30)) / (1 << 30)
+    taken = mix_sources(keyed, "_id").where("size > 0").groupBy("_id._key").agg((F.sum("taken") / F.sum("size")).alias("_share"))
+    taken = taken.select("_key", F.floor(F.col("_share") + draw).cast("int").alias("_times"))
     chosen = keyed.join(taken.where("_times > 0"), "_key")
     return chosen.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 

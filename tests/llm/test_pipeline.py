@@ -16,6 +16,17 @@ def test_documents_that_share_four_fifths_are_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
 
 
+def test_long_documents_enter_the_mix_at_the_rate_of_their_source(spark):
+    # Every source has one long document and ten short ones; sources with the middle weight give 5/3 of their words.
+    docs = spark.range(900 * 11).select(F.col("id").alias("doc_id"), F.format_string("s%03d", F.floor(F.col("id") / 11)).alias("source"),
+                                        F.repeat(F.lit("word "), F.when(F.col("id") % 11 == 0, 100).otherwise(10)).alias("text"))
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").where("cast(substring(source, 2) as int) % 3 = 1")
+    times = mixed.groupBy((F.col("doc_id") % 11 == 0).alias("long")).count().collect()
+    times = {r.long: r["count"] for r in times}
+    assert abs(times[True] / 300 - 5 / 3) < 0.07
+    assert abs(times[False] / 3000 - 5 / 3) < 0.07
+
+
 def test_stages_keep_columns_and_hand_on_all_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns, counts = docs.columns, []
