@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BOILERPLATE_RATIO = 0.1
+# Sentences that people write again come to a few pages in a hundred; what stands on one page in twenty is part of the site.
+BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 3
 
 
@@ -15,9 +16,13 @@ def drop_site_lines(pages: DataFrame, site_column: str = "source", text_column:
 
     For each site, the pages that contain a line (once or more) are counted and
     divided by the site's pages. A line must also be on at least ``least_pages``
-    pages, so that small sites keep their text. Blank lines stay. Adds
-    ``lines_before`` and ``lines_dropped``. A null site is a site of its own; a
-    null text stays null and counts as a page without lines; other columns pass.
+    pages, so that small sites keep their text. As ordinary lines pass the ratio
+    by chance where pages are few, a line must exceed it by two standard
+    deviations of such a count, but never needs more than twice the ratio.
+
+    Blank lines stay. Adds ``lines_before`` and ``lines_dropped``. A null site is
+    a site of its own; a null text stays null and counts as a page without lines;
+    other columns pass.
 
     A site has at most (its mean lines a page / ``ratio``) such lines, so their
     hashes fit one array per site, whatever the number of pages.
@@ -29,9 +34,10 @@ def drop_site_lines(pages: DataFrame, site_column: str = "source", text_column:
     keyed = pages.select(site.alias("_site"), F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(hashes, F.array().cast("array<bigint>")))).alias("_line"))
     counts = keyed.groupBy("_site", "_line").agg(F.count("*").alias("n"))
     totals = counts.where(F.col("_line").isNull()).select(F.col("_site").alias("_of"), F.col("n").alias("pages"))
+    expected = ratio * F.col("pages")
     repeated = (counts.where(F.col("_line").isNotNull() & (F.col("n") >= least_pages))
                 .join(totals, F.col("_site").eqNullSafe(F.col("_of")))
-                .where(F.col("n") > ratio * F.col("pages"))
+                .where(F.col("n") > expected + F.least(expected, 2 * F.sqrt(expected)))
                 .groupBy("_site").agg(F.collect_list("_line").alias("_repeated")))
     joined = pages.join(repeated, site.eqNullSafe(F.col("_site")), "left")
 

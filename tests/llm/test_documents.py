@@ -134,6 +134,17 @@ def test_site_lines_match_counts(spark, none):
     assert drop_site_lines(none).count() == 0
 
 
+def test_site_lines_on_one_page_in_twenty_go_and_ordinary_lines_stay(spark):
+    def page(i, size):  # "menu" is on 7 % of the large site's pages and 12 % of the small one's, "Yes." on 4 % and 6 %
+        menu, yes = (70, 40) if size == 1000 else (6, 3)
+        return "\n".join([f"line {i}", *["menu"] * (i < menu), *["Yes."] * (i < yes)])
+
+    pages = [(page(i, size), str(size)) for size in (1000, 50) for i in range(size)]
+    left = drop_site_lines(spark.createDataFrame(pages, "text string, source string")).collect()
+    lines = Counter((r.source, line) for r in left for line in r.text.split("\n"))
+    assert [lines[s, line] for s in ("1000", "50") for line in ("menu", "Yes.")] == [0, 40, 0, 3]
+
+
 def test_token_counts_of_every_prefix_match_the_library(docs, none):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
