@@ -17,22 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adloom.llm.common import bounded_sample, cut, small_batches
+from adloom.llm.common import cut, small_batches
 from adloom.llm.text_features import trigram_buckets
 
 BITS = 15
-SAMPLE_ROWS = 6000
+LANGUAGE_ROWS = 1500
 TEXT_WEIGHT = 40.0  # a text counts as at most so many independent trigrams
 SMOOTHING = 20.0  # pages of the wider group added to each narrower group
 LEAST_CONFIDENCE = 0.5
 
 
 def train_trigram_model(labelled: DataFrame, text_column: str, language_column: str,
-                        sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each trigram bucket in each, from at most about ``sample_rows`` labelled rows."""
-    known = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"))
+                        language_rows: int = LANGUAGE_ROWS) -> tuple[list[str], np.ndarray]:
+    """Languages and the log-probability of each trigram bucket in each.
+
+    Each language is learned from about ``language_rows`` of its rows, or all if
+    it has fewer, so rare languages are known too.
+    """
+    known = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"),
+                            F.xxhash64(*[F.col(c) for c in labelled.columns]).alias("draw"))
     known = known.where("text <> '' and language <> ''")
-    sample = bounded_sample(known, F.col("text"), sample_rows)
+    sizes = known.groupBy("language").agg(F.count("*").alias("rows"), F.min("draw").alias("first"))
+    chosen = (F.pmod("draw", "rows") < language_rows) | (F.col("draw") == F.col("first"))
+    sample = known.join(F.broadcast(sizes), "language").where(chosen).select("text", "language")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

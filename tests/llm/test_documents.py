@@ -192,6 +192,13 @@ def test_languages_of_held_out_texts(spark, sf_small, docs, none):
     assert train_trigram_model(none, "text", "lang")[0] == ["und"]
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(i, make_text(i, 20), "common") for i in range(3000)]
+    rare = [(3000, "zeta omicron ypsilon kappa lambda", "rare")]
+    languages, model = train_trigram_model(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"), "text", "lang", 20)
+    assert languages == ["common", "rare"] and model.shape[1] == 2
+
+
 def test_grades_of_held_out_texts(spark, docs, none):
     def rated(i):  # grade 0 holds a bad word, grade 1 shouts, grade 2 is plain
         words = make_text(i, 40).split()
