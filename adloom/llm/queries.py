@@ -56,7 +56,7 @@ def site_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def declared_markup_language(html: Column) -> Column:
     """The lang attribute of the html element, or null."""
-    found = F.regexp_extract(F.substring(html, 1, 2000), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)
+    found = F.regexp_extract(html, r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)
     return F.when(found != "", found)
 
 

@@ -18,6 +18,7 @@ from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
+from adloom.llm.queries import declared_markup_language
 from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from adloom.llm.token_counts import count_prefix_tokens, longest_prefix, prefix_counts
 
@@ -199,6 +200,11 @@ def test_rare_languages_are_learned(spark):
     assert languages == ["common", "rare"] and model.shape[1] == 2
 
 
+def test_declared_language_is_found_after_long_comments(spark):
+    pages = spark.createDataFrame([("<!-- " + "note " * 1000 + "--><html class='x' lang='fr'>",), ("<html><p>",)], "html string")
+    assert [r[0] for r in pages.select(declared_markup_language(F.col("html"))).collect()] == ["fr", None]
+
+
 def test_grades_of_held_out_texts(spark, docs, none):
     def rated(i):  # grade 0 holds a bad word, grade 1 shouts, grade 2 is plain
         words = make_text(i, 40).split()
