@@ -27,9 +27,9 @@ LEAF_VECTORS = 256
 # Vectors this near to a split go to both sides, in units of a unit vector's spread. It is a distance, not a share
 # of the vectors, so a dense group at the split stays together.
 SPILL = 0.15
-PART_CHANCE = 0.06  # chance that one split parts a pair with a cosine of 0.9
-MISS_CHANCE = 1e-5
+MISS_CHANCE = 1e-5  # chance that a pair just close enough shares no leaf
 SAMPLE_ROWS = 20_000
+PROBES, PROBE_GROUPS = 2048, 16
 BLOCK_VECTORS = 512
 
 
@@ -55,21 +55,60 @@ class Forest:
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def grow_forest(sample: np.ndarray, total: int, width: int, seed: int = 11) -> Forest:
+def close_pairs(sample: np.ndarray, least_cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Up to PROBES vectors of ``sample``, those with the fewest close neighbours first, and a barely close partner of each.
+
+    The partner is the least close of the sampled neighbours, or a made-up one at ``least_cosine`` where there is none.
+    """
+    first = sample[random.permutation(len(sample))[:PROBES]]
+    aside = random.standard_normal(first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    second = least_cosine * first + math.sqrt(max(0.0, 1 - least_cosine ** 2)) * aside
+    near = np.zeros(len(first), dtype=np.int64)
+    for at in range(0, len(first), 256):
+        cosines = first[at:at + 256] @ sample.T
+        cosines[(cosines < least_cosine) | (cosines > 1 - 1e-9)] = 2  # too far, or the vector itself
+        near[at:at + 256] = (cosines < 2).sum(axis=1)
+        found = np.flatnonzero(near[at:at + 256])
+        second[at + found] = sample[cosines[found].argmin(axis=1)]
+    order = np.argsort(near, kind="stable")
+    return first[order], second[order]
+
+
+def share_leaf(first: np.ndarray, second: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """Whether each pair shares a leaf of a tree, from both vectors' projections by level."""
+    low, high = np.minimum(first, second), np.maximum(first, second)
+    row, node = np.arange(len(first)), np.zeros(len(first), dtype=np.int64)
+    for level, edges in enumerate(levels):
+        strip = edges[np.minimum(node, len(edges) - 1)]
+        left, right = high[row, level] <= strip[:, 1], low[row, level] >= strip[:, 0]
+        row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
+    return np.bincount(row, minlength=len(first)) > 0
+
+
+def grow_forest(sample: np.ndarray, total: int, width: int, least_cosine: float = LEAST_COSINE, seed: int = 11) -> Forest:
     """Trees whose leaves hold about LEAF_VECTORS of ``total`` vectors; the splits are placed by ``sample``.
 
     The sample only balances the leaves: any split keeps results right. Where a
     node has too few sampled vectors, its split is that of the whole level.
+
+    Splits part close pairs more often in dense groups. So trees are added until
+    sampled close pairs, from the sparsest to the densest surroundings, all share
+    a leaf and miss each other with a chance of at most MISS_CHANCE.
     """
     depth = max(0, math.ceil(math.log2(max(total, 1) / LEAF_VECTORS)))
-    together = (1 - PART_CHANCE) ** depth
-    trees = 1 if depth == 0 else math.ceil(math.log(MISS_CHANCE) / math.log(1 - together))
-    directions = np.random.default_rng(seed).standard_normal((trees, depth, width))
+    random = np.random.default_rng(seed)
+    first, second = close_pairs(sample, least_cosine, random)
+    met = np.zeros(len(first), dtype=np.int64)
+    directions: list[np.ndarray] = []
     edges: list[list[np.ndarray]] = []
-    for tree in range(trees):
+    missed = 1.0
+    while not edges or missed > MISS_CHANCE or not met.all():
+        directions.append(random.standard_normal((depth, width)))
         node, levels = np.zeros(len(sample), dtype=np.int64), []
         for level in range(depth):
-            value = sample @ directions[tree, level]
+            value = sample @ directions[-1][level]
             whole = (np.median(value) if len(value) else 0.0) + np.array([-SPILL, SPILL])
             fitted = 1 << level if len(sample) >= 32 << level else 1
             strips = np.tile(whole, (fitted, 1))
@@ -83,7 +122,10 @@ def grow_forest(sample: np.ndarray, total: int, width: int, seed: int = 11) -> F
             levels.append(strips)
             node = 2 * node + (value > strips[np.minimum(node, fitted - 1)].mean(axis=1))
         edges.append(levels)
-    return Forest(directions, edges)
+        met += share_leaf(first @ directions[-1].T, second @ directions[-1].T, levels)
+        shares = [group.mean() / len(edges) for group in np.array_split(met, PROBE_GROUPS) if len(group)]
+        missed = (1 - min(shares, default=1.0)) ** len(edges)
+    return Forest(np.stack(directions), edges)
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -103,7 +145,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     width = dimensions(nodes, "vector")
     sample = bounded_sample(nodes, F.col("node"), SAMPLE_ROWS).select("vector").toArrow()
     points = unit_rows(matrix(sample["vector"], width)) if sample.num_rows else np.empty((0, width))
-    shared = vectors.sparkSession.sparkContext.broadcast(grow_forest(points, nodes.count(), width))
+    shared = vectors.sparkSession.sparkContext.broadcast(grow_forest(points, nodes.count(), width, least_cosine))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

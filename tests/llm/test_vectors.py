@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from adloom.llm.common import connected_components
-from adloom.llm.vector_dedup import near_duplicate_vectors
+from adloom.llm.vector_dedup import grow_forest, near_duplicate_vectors
 from adloom.llm.vector_search import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, node long, leaf long, id string"
@@ -39,6 +39,23 @@ def test_links_match_all_cosines(spark, vectors):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_close_pairs_of_a_dense_group_share_a_leaf():
+    random = np.random.default_rng(5)
+    center = random.standard_normal(64)
+    points = random.standard_normal((9000, 64))
+    points[:3000] = center + 0.32 * points[:3000]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = grow_forest(points[600:], 200_000, 64)
+    row, leaf = forest.leaves(points[:600])
+    together = np.zeros((600, 600), dtype=bool)
+    order = np.argsort(leaf, kind="stable")
+    for members in np.split(row[order], np.flatnonzero(np.diff(leaf[order])) + 1):
+        together[np.ix_(members, members)] = True
+    linked = points[:600] @ points[:600].T >= 0.9
+    assert linked.sum() > 100_000
+    assert (linked & ~together).sum() <= 1e-4 * linked.sum()
+
+
 def test_search_in_parts_gives_the_same(vectors):
     queries = vectors.where("vec_id % 20 = 0")
     whole, parts = nearest_vectors(vectors, queries), nearest_vectors(vectors, queries, part_vectors=200, part_queries=30)
