@@ -28,7 +28,7 @@ def is_decimal(c: Column | str, allow_nan: bool = True, allow_infinity: bool = F
         alternatives.append(NAN_TEXT)
     if allow_infinity:
         alternatives.append(INFINITY_TEXT)
-    pattern = "^(?:" + "|".join(alternatives) + ")$"
+    pattern = "^(?:" + "|".join(alternatives) + r")\z"
     return F.coalesce(col_of(c).rlike(pattern), F.lit(False))
 
 
@@ -69,14 +69,19 @@ def lenient_float32(c: Column | str) -> Column:
     Empty text, a lone sign, exponents and trailing dots all give 0.
     """
     text = col_of(c)
-    plain = F.coalesce(text.rlike("^" + LENIENT + "$"), F.lit(False)) & text.rlike("[0-9]")
+    plain = F.coalesce(text.rlike("^" + LENIENT + r"\z"), F.lit(False)) & text.rlike("[0-9]")
     return F.when(plain, F.regexp_replace(text, r"^\+", "").try_cast("float")).otherwise(F.lit(0.0).cast("float"))
 
 
-def parse_epoch_ms(c: Column | str) -> Column:
-    """An integer field of epoch milliseconds as a bigint, NULL if not an integer or beyond a bigint."""
+def parse_bigint(c: Column | str) -> Column:
+    """An integer field as a bigint, NULL if not an integer or beyond a bigint."""
     text = col_of(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def parse_epoch_ms(c: Column | str) -> Column:
+    """A field of epoch milliseconds as a bigint, NULL if not an integer or beyond a bigint."""
+    return parse_bigint(c)
 
 
 # Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the dates that can be shown.

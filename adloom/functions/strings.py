@@ -16,7 +16,7 @@ CONTROL_OR_SPACE = r"[\x00-\x20]"
 # A comma that is followed by an even number of double quotes up to the end of
 # the line, i.e. a comma outside any quoted field. Possessive, so that a line of
 # many quotes needs no stack to step back through.
-QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+QUOTE_AWARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 # Word separators of the classic word count: space, tab, LF, CR and form feed.
 WORD_RUN = r"[^ \t\n\r\f]+"
@@ -29,7 +29,7 @@ def col_of(c: Column | str) -> Column:
 
 def trim_ctl(c: Column | str) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(col_of(c), rf"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\z", "")
 
 
 def is_blank(c: Column | str) -> Column:
@@ -62,7 +62,7 @@ def split_drop_trailing(c: Column | str, sep: str) -> Column:
     """
     line = col_of(c)
     quoted = "\\" + sep if sep in r".[]{}()\*+?^$|" else sep
-    stripped = F.regexp_replace(line, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(line, rf"(?:{quoted})+\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))
@@ -85,7 +85,7 @@ def base_name(c: Column | str) -> Column:
 
 def folder_day(c: Column | str) -> Column:
     """The date in a ``dt=YYYY-MM-DD`` folder of a path, NULL if there is none."""
-    text = F.regexp_extract(col_of(c), r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)", 1)
+    text = F.regexp_extract(col_of(c), r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|\z)", 1)
     return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
 

@@ -84,6 +84,6 @@ def merge_part_files(spark: SparkSession, src: str, out: str, files: int, mode:
     Lines are spread round-robin, so the output files have equal size whatever
     the sizes of the inputs. Returns the merged lines read back.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(src)
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(src)
     lines.repartition(files).write.mode(mode).text(out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))

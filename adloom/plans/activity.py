@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.functions.numbers import parse_bigint
 from adloom.functions.strings import field, split_keep_all, trim_ctl
 from adloom.sources.tables import read_lines
 
@@ -19,7 +20,7 @@ def activity_events(lines: DataFrame) -> DataFrame:
     fields = split_keep_all("line", ",")
     time_text = trim_ctl(F.get(fields, 2))
     return (lines.select(field(fields, 0).alias("user"), trim_ctl(F.get(fields, 1)).alias("event"),
-                         F.when(time_text.rlike(r"^[+-]?[0-9]+$"), time_text.try_cast("bigint")).alias("time"),
+                         parse_bigint(time_text).alias("time"),
                          F.size(fields).alias("n_fields"))
             .where((F.col("n_fields") >= 3) & F.col("time").isNotNull())
             .drop("n_fields"))

@@ -56,7 +56,7 @@ def title_reject_reasons(lines: DataFrame) -> DataFrame:
     """Title lines that do not fit the five-column schema, with the first failed check."""
     fields = split_keep_all("line", ",")
     reason = (F.when(F.size(fields) != 5, "field_count")
-              .when(~F.get(fields, 0).rlike(r"^[+-]?[0-9]{1,9}$"), "bad_year"))
+              .when(~F.get(fields, 0).rlike(r"^[+-]?[0-9]{1,9}\z"), "bad_year"))
     return lines.select("file", "offset", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

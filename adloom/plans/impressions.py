@@ -8,7 +8,7 @@ and partial aggregation runs before every shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.encoders import ad_type_slots, flag_two_slot, page_type_slots, platform_slots
@@ -51,14 +51,14 @@ def scan_impression_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_fields(impressions_table(spark, base_dir)).select("file", "offset", "n_fields", "fields")
 
 
-def impression_reject_reasons(impressions: DataFrame) -> DataFrame:
-    """Impression lines that cannot become product training rows, with the first failed check.
+def reject_reason() -> Column:
+    """Why a parsed impression line cannot become a product training row, NULL if it can.
 
     Checks in order: header line, fewer than 33 fields, an unparsable number
     (account, price, and the optional relevancy, rating and discount), then not
-    a product ad with a positive price.
+    a product ad with a positive price. The training exports keep exactly the
+    lines that pass.
     """
-    df = with_fields(impressions)
 
     def bad_number(i: int, optional: bool):
         text = ft(i)
@@ -70,11 +70,16 @@ def impression_reject_reasons(impressions: DataFrame) -> DataFrame:
         unparsable = unparsable | bad_number(i, True)
     price = ft(24).try_cast("double")
     not_product = (F.lower(ft(15)) != "product") | ~F.coalesce(price > 0, F.lit(False)) | F.isnan(price)
-    reason = (F.when(is_header("line"), "header")
-              .when(F.col("n_fields") < 33, "short")
-              .when(unparsable, "unparsable")
-              .when(not_product, "not_product"))
-    return df.select("file", "offset", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (F.when(is_header("line"), "header")
+            .when(F.col("n_fields") < 33, "short")
+            .when(unparsable, "unparsable")
+            .when(not_product, "not_product"))
+
+
+def impression_reject_reasons(impressions: DataFrame) -> DataFrame:
+    """Impression lines that cannot become product training rows, with the first failed check."""
+    df = with_fields(impressions)
+    return df.select("file", "offset", "line", reject_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def impression_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:

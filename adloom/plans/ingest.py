@@ -19,7 +19,7 @@ from adloom.session import remove_work_dir, work_dir
 
 def read_tagged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below ``folder`` with its file path, split start and a read-order id."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
     return raw.select(F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_block_start").alias("block_start"),
                       F.monotonically_increasing_id().alias("rid"),

@@ -106,7 +106,7 @@ def labelled_text(label: Column | str = "label", features: Column | str = "featu
 
 def read_back_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``label<TAB>features`` lines below ``folder`` (labels are kept inside the lines)."""
-    back = spark.read.text(folder)
+    back = spark.read.text(folder, lineSep="\n")
     label = F.substring_index("value", "\t", 1)
     features = F.expr("substr(value, instr(value, '\t') + 1)")
     return back.select(label.alias("label"), features.alias("features"), F.col("shard").cast("int").alias("shard"))
@@ -142,9 +142,9 @@ def labelled_line_reasons(lines: DataFrame) -> DataFrame:
     """LIBSVM-style lines that fail validation, with the first failed check."""
     label, features = split_first("line", "\t")
     pairs = F.when(features == "", F.array().cast("array<string>")).otherwise(F.split(features, " +", -1))
-    bad_pair = F.exists(pairs, lambda p: ~p.rlike(r"^[0-9]+:-?[0-9]+$"))
+    bad_pair = F.exists(pairs, lambda p: ~p.rlike(r"^[0-9]+:-?[0-9]+\z"))
     # Numbers of any length compare by their digits: the longer is larger, equal lengths compare as text.
-    digits = F.transform(pairs, lambda p: F.regexp_replace(F.substring_index(p, ":", 1), "^0+(?=.)", ""))
+    digits = F.transform(pairs, lambda p: F.regexp_replace(F.substring_index(p, ":", 1), "^0+(?=[0-9])", ""))
     indices = F.transform(digits, lambda d: F.struct(F.length(d).alias("length"), d.alias("digits")))
     # Strictly ascending exactly when sorting the distinct indices changes nothing.
     ascending = F.array_sort(F.array_distinct(indices)) == indices

@@ -8,9 +8,8 @@ Two label rules give two training sets:
 * per row — every product impression line is kept, with a case-insensitive
   tracker match as label and no operating-system feature.
 
-Both keep product ads with a positive price whose numbers parse and whose
-browser field exists, encode up to 24 sparse features from one specification,
-and write ``label<TAB>idx:value ...`` lines with positives and negatives in
+Both keep exactly the lines that :func:`adloom.plans.impressions.reject_reason`
+passes, encode up to 24 sparse features from one specification, and write ``label<TAB>idx:value ...`` lines with positives and negatives in
 separate shards.
 """
 
@@ -22,13 +21,13 @@ from pyspark.sql import functions as F
 from adloom.functions.encoders import flag_two_slot, page_type_slots, platform_slots
 from adloom.functions.features import Feature, assemble, integer_feature, libsvm_line, slot_features
 from adloom.functions.hashing import murmur3_abs
-from adloom.functions.numbers import float32_truncated, parse_epoch_ms, parse_float32, utc_hour, utc_weekday
+from adloom.functions.numbers import float32_truncated, parse_epoch_ms, utc_hour, utc_weekday
 from adloom.functions.strings import field, trim_ctl
 from adloom.operators.labels import add_label, key_set
 from adloom.operators.sinks import class_shard, write_by_class
-from adloom.plans.impressions import clicks_table, impressions_table
+from adloom.plans.impressions import clicks_table, impressions_table, reject_reason
 from adloom.session import work_dir
-from adloom.sources.adlog import click_lines, tracker, valid_impressions, with_fields
+from adloom.sources.adlog import click_lines, ft, tracker, valid_impressions, with_fields
 
 IMPRESSION_FEATURE_COUNT = 24
 DEFAULT_SHARDS = 80
@@ -53,9 +52,7 @@ TRUNCATED = ((1, "accountId", 0, False), (16, "relevancy_score", 21, True), (18,
 def with_feature_inputs(df: DataFrame, lower_row: bool) -> DataFrame:
     """Add the parsed inputs of every feature as columns, computed once per row.
 
-    ``lower_row`` lower-cases every field first. Adds ``_valid`` (all encoded
-    numbers parse and the browser field exists) and ``_product`` (product ad
-    with a positive price).
+    ``lower_row`` lower-cases every text field first; numbers are read as written.
     """
     # Every field, optionally lower-cased, and its trimmed form, each computed once as an array column.
     source = F.transform("fields", lambda x: F.lower(x)) if lower_row else F.col("fields")
@@ -73,21 +70,13 @@ def with_feature_inputs(df: DataFrame, lower_row: bool) -> DataFrame:
         cols.append(trimmed(pos).alias(f"_present_{idx}"))
     for idx, _, pos, _ in TRUNCATED:
         cols.append(trimmed(pos).alias(f"_numtext_{idx}"))
-        cols.append(float32_truncated(trimmed(pos)).alias(f"_num_{idx}"))
-    cols += [trimmed(20).alias("_ts_text"), parse_epoch_ms(trimmed(20)).alias("_ms"),
+        cols.append(float32_truncated(ft(pos)).alias(f"_num_{idx}"))
+    cols += [parse_epoch_ms(trimmed(20)).alias("_ms"),
              page_type_slots(trimmed(6)).alias("_page"), platform_slots(trimmed(7)).alias("_platform"),
-             flag_two_slot(trimmed(27)).alias("_sdplus"),
-             F.lower(trimmed(15)).alias("_ad_type"), parse_float32(trimmed(24)).alias("_price")]
+             flag_two_slot(trimmed(27)).alias("_sdplus")]
     staged = df.select("*", *cols)
     hashes = [murmur3_abs(F.col(f"_text_{idx}")).alias(f"_hash_{idx}") for idx, *_ in HASHED]
-    valid = F.col("n_fields") >= 33
-    for idx, _, _, optional in TRUNCATED:
-        ok = F.col(f"_num_{idx}").isNotNull()
-        valid = valid & ((F.col(f"_numtext_{idx}") == "") | ok if optional else ok)
-    valid = valid & ((F.col("_ts_text") == "") | F.col("_ms").isNotNull())
-    product = (F.col("_ad_type") == "product") & ~F.isnan("_price") & (F.col("_price") > 0)
-    return (staged.select("*", *hashes, valid.alias("_valid"), F.coalesce(product, F.lit(False)).alias("_product"))
-            .drop("_raw", "_trimmed"))
+    return staged.select("*", *hashes).drop("_raw", "_trimmed")
 
 
 def feature_spec(include_os: bool) -> list[Feature]:
@@ -103,7 +92,7 @@ def feature_spec(include_os: bool) -> list[Feature]:
         spec.append(integer_feature(idx, name, F.col(f"_hash_{idx}"), keep))
     spec += slot_features(4, "pagetype", F.col("_page"), 3)
     spec += slot_features(7, "site", F.col("_platform"), 3)
-    has_time = F.col("_ts_text") != ""
+    has_time = F.col("_ms").isNotNull()
     spec.append(integer_feature(14, "hour", utc_hour("_ms"), has_time))
     spec.append(integer_feature(15, "weekday", utc_weekday("_ms"), has_time))
     spec += slot_features(21, "sdplus", F.col("_sdplus"), 2, F.col("_sdplus").isNotNull())
@@ -111,8 +100,8 @@ def feature_spec(include_os: bool) -> list[Feature]:
 
 
 def encode(df: DataFrame, lower_row: bool, include_os: bool) -> DataFrame:
-    """Product rows whose numbers parse, with ``features`` and the LIBSVM ``text`` (label column required)."""
-    staged = with_feature_inputs(df, lower_row).where(F.col("_valid") & F.col("_product"))
+    """Rows fit for training, with ``features`` and the LIBSVM ``text`` (label column required)."""
+    staged = with_feature_inputs(df.where(reject_reason().isNull()), lower_row)
     encoded = staged.withColumn("features", assemble(feature_spec(include_os)))
     return encoded.withColumn("text", libsvm_line("label", "features"))
 
@@ -138,7 +127,7 @@ def write_training_set(spark: SparkSession, rows: DataFrame, out_dir: str, shard
     """Write LIBSVM lines by class (positives in the last shard) and read them back as (label, shard, line)."""
     laid_out = rows.withColumn("shard", class_shard("label", "text", shards))
     write_by_class(laid_out, "label", "text", out_dir)
-    back = spark.read.text(out_dir)
+    back = spark.read.text(out_dir, lineSep="\n")
     return back.select(F.col("label").cast("int").alias("label"), F.col("shard").cast("int").alias("shard"),
                        F.col("value").alias("line"))
 

@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def _raw_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
     return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                                    F.octet_length("value").alias("size"), F.regexp_replace("value", "\r$", "").alias("line"))
+                                    F.octet_length("value").alias("size"), F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

@@ -21,8 +21,8 @@ RECORD_TAG = "record"
 # The elements of a person record, in their usual order.
 PERSON_FIELDS = ("id", "first_name", "last_name", "email", "gender", "ip_address")
 
-ELEMENT = r"^\s*<([A-Za-z_][\w.-]*)>(.*)</\1>\s*$"
-EMPTY_ELEMENT = r"^\s*<([A-Za-z_][\w.-]*)\s*/>\s*$"
+ELEMENT = r"(?s)^\s*<([A-Za-z_][\w.-]*)>(.*)</\1>\s*\z"
+EMPTY_ELEMENT = r"^\s*<([A-Za-z_][\w.-]*)\s*/>\s*\z"
 
 
 def read_xml_elements(spark: SparkSession, path: str, schema: str, row_tag: str = RECORD_TAG) -> DataFrame:
@@ -38,7 +38,7 @@ def read_xml_elements(spark: SparkSession, path: str, schema: str, row_tag: str
     tag = re.escape(row_tag)
     found = F.regexp_extract_all("value", F.lit(rf"(?s)<{tag}(?:\s[^<>]*)?/>|<{tag}(?:\s[^<>]*)?>.*"), 0)
     elements = pieces.select(F.col("_metadata.file_path").alias("file"), F.explode(found).alias("xml"))
-    whole = F.when(F.col("xml").rlike(rf"^<{tag}[^<>]*/>$"), F.col("xml")).otherwise(F.concat("xml", F.lit(f"</{row_tag}>")))
+    whole = F.when(F.col("xml").rlike(rf"^<{tag}[^<>]*/>\z"), F.col("xml")).otherwise(F.concat("xml", F.lit(f"</{row_tag}>")))
     return elements.select("file", F.from_xml(whole, schema, {"ignoreSurroundingSpaces": "false"}).alias("row")).select("file", "row.*")
 
 

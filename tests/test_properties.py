@@ -66,7 +66,9 @@ def test_union_tagged(spark):
 def test_small_lookups_are_broadcast_without_hints(spark, sf_small):
     from adloom.plans import messaging
 
-    for df in (impressions.impression_labels_per_row(spark, sf_small), messaging.delivery_report(spark, sf_small)):
+    report = messaging.delivery_rows(messaging.subscribers(spark, sf_small), messaging.deliveries(spark, sf_small),
+                                     messaging.status_codes(spark, sf_small))
+    for df in (impressions.impression_labels_per_row(spark, sf_small), report):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan
 
