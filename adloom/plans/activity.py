@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import parse_bigint
 from adloom.functions.strings import field, split_keep_all, trim_ctl
+from adloom.operators.ordered import in_blocks, last_before
 from adloom.sources.tables import read_lines
 
 
@@ -52,3 +53,20 @@ def activity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
               & (F.col("last_start") <= F.col("first_stop")))
     reversed_ = F.coalesce(F.col("first_stop") < F.col("first_start"), F.lit(False))
     return per_user.where(~paired).select("user", "events", "starts", "stops", reversed_.alias("reversed"))
+
+
+def sessions(events: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Each START whose next event of the same user is a STOP, as (user, start_time, stop_time, seconds).
+
+    At equal times a STOP comes before a START. Repeated events count once.
+    """
+    known = events.where(F.col("event").isin("START", "STOP")).select("user", "time", (F.col("event") == "START").alias("starts")).distinct()
+    order = ["time", "starts"]
+    found = last_before(in_blocks(known, ["user"], order, blocks), ["user"], order, F.struct("starts", "time"), "previous")
+    return found.where("not starts and previous.starts").select(
+        "user", F.col("previous.time").alias("start_time"), F.col("time").alias("stop_time"), (F.col("time") - F.col("previous.time")).alias("seconds"))
+
+
+def activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True active time: each user's START paired with the STOP that follows it."""
+    return sessions(activity_events(read_lines(spark, base_dir, "activity_lines")))
