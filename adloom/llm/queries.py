@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.llm.decontamination import find_benchmark_passages
+from adloom.llm.importance import resample_towards
 from adloom.llm.language_id import identify_languages, train_trigram_model
 from adloom.llm.line_dedup import drop_site_lines
 from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
+from adloom.llm.phrases import mine_phrases
 from adloom.llm.quality import grade_texts, train_grades
 from adloom.llm.sentence_pieces import encode_pieces
 from adloom.llm.token_counts import count_prefix_tokens
@@ -105,3 +108,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark and its rank among the tenth drawn for it."""
+    return resample_towards(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in benchmark passages, and a digest of the items they come from."""
+    found = find_benchmark_passages(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that its documents use more than their words explain."""
+    return mine_phrases(spark.read.parquet(f"{folder}/documents.parquet"))
