@@ -60,12 +60,11 @@ class PrefixCounter:
         return [counts[end] for end in range(1, len(raw) + 1) if end == len(raw) or raw[end] & 0xC0 != 0x80]
 
     def _unit_steps(self, unit: str) -> bytes:
-        if not unit[0].isspace() and unit[0] != "'" or len(unit) > 1 and unit[0] == " " and not unit[1].isspace():
+        at = LEADING_SPACE.match(unit).end()
+        if not at and unit[0] != "'" or at == 1 < len(unit) and unit[0] == " ":
             counts = self._chunk_counts(unit)
         else:  # its chunks depend on where the prefix ends
-            counts, done, at = [], 0, 0
-            while at < len(unit) and unit[at].isspace():
-                at += 1
+            counts, done = [], 0
             for end in range(1, at + 1):  # white space alone is one chunk
                 counts.append(self._chunk_counts(unit[:end])[-1])
             found = self.chunks.findall(unit)
@@ -132,6 +131,7 @@ def _as_steps(counts: list[int]) -> bytes:
     return bytes([(b - a) & 255 for a, b in zip([0, *counts], counts, strict=False)])
 
 
+LEADING_SPACE = regex.compile(r"\s*")  # white space as CHUNK means it; str.isspace() takes in more characters
 UNEVEN_SPACE = re.compile(r" \s|\s |^\s|\s$")
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 

@@ -20,7 +20,7 @@ from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
 from adloom.llm.queries import declared_markup_language
 from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
-from adloom.llm.token_counts import count_prefix_tokens, longest_prefix, prefix_counts
+from adloom.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_prefix, prefix_counts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # The last columns share names with columns that the operators use inside.
@@ -221,3 +221,13 @@ def test_grades_of_held_out_texts(spark, docs, none):
     assert grade_texts(docs, model).count() == len(rows())
     assert grade_texts(none, model).count() == 0
     assert grade_texts(docs, train_grades(none.withColumn("grade", F.lit(1)))).count() == len(rows())
+
+
+def test_tokens_of_every_short_string_with_rare_white_space():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = PrefixCounter(file.read())
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    texts = ["".join(x) for size in range(1, 6) for x in itertools.product("\n \x1c\x1fa'\x85", repeat=size)]
+    expected = {t: len(e.ids) for t, e in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True)}
+    for text in texts:
+        assert prefix_counts(counter.steps(text)).tolist() == [expected[text[:k]] for k in range(1, len(text) + 1)], ascii(text)
