@@ -11,21 +11,18 @@ exactly-once Parquet file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.numbers import parse_epoch_ms
 from adloom.functions.strings import folder_day, words
 from adloom.operators.stats import stats_aggs
 from adloom.plans.activity import activity_events
 from adloom.plans.messaging import delivery_rows, pairs, status_lookup
-from adloom.sources.adlog import click_lines, ft, is_header, tracker, valid_impressions, with_fields
+from adloom.sources.adlog import is_header, tracker, valid_impressions, with_fields
 from adloom.sources.measures import readable_measures
 from adloom.streaming.tables import LINE_SCHEMA, write_version
 
-HOUR_MS = 3_600_000
-WINDOW_HOURS = 24  # a click counts for impressions up to so many hours before it
 # Files per micro-batch for jobs whose result does not depend on arrival order.
 BATCH_FILES = 16
 
@@ -96,25 +93,14 @@ def stream_delivery_report(spark: SparkSession, delivery_folder: str, subscriber
     run_append(rows, table, checkpoint)
 
 
-def stream_dedupe_impressions(spark: SparkSession, impression_folder: str, table: str, checkpoint: str) -> None:
-    """Append each distinct valid impression line once, with the day folder it first arrived in.
-
-    The state store keeps a SHA-256 digest per distinct line rather than the
-    line itself, so state grows by 32 bytes per distinct line.
-    """
-    lines = (valid_impressions(read_line_stream(spark, impression_folder))
-             .select("line", folder_day("file").alias("day"), F.sha2("line", 256).alias("digest")))
-    run_append(lines.dropDuplicates(["digest"]).select("line", "day"), table, checkpoint)
-
-
-def stream_first_seen_lines(spark: SparkSession, impression_folder: str, table: str, checkpoint: str,
+def stream_dedupe_impressions(spark: SparkSession, impression_folder: str, table: str, checkpoint: str,
                             files_per_batch: int = BATCH_FILES) -> None:
-    """Keep each distinct valid impression line with the day folder of its first file in path order.
+    """Keep each distinct valid impression line once, with the day folder of its first file in path order.
 
-    Unlike :func:`stream_dedupe_impressions`, the result does not depend on the
-    order in which files arrive: the state keeps, per line digest, the line from
-    the smallest file path seen so far, and changed lines are added to
-    ``table`` (line, day, first_file). The price is that state holds the line.
+    Files may arrive in any order: the state keeps, per digest of a line, the line
+    and the smallest path seen so far, and what changes is added to ``table``
+    (digest, line, day, first_file) as a version. So a file that arrives late
+    corrects the day.
     """
     lines = valid_impressions(read_line_stream(spark, impression_folder, files_per_batch)).select(
         F.sha2("line", 256).alias("digest"), "file", "line")
@@ -143,49 +129,3 @@ def stream_consolidate_logs(spark: SparkSession, impression_folder: str, click_f
     rejected = both.where(F.col("reason").isNotNull()).select("source", "file", "offset", "line", "reason")
     run_append(valid, table, f"{checkpoint}/valid", partition_by=["day"])
     run_append(rejected, quarantine, f"{checkpoint}/quarantine")
-
-
-def stream_click_labels(spark: SparkSession, impression_folder: str, click_folder: str, impressions_table: str,
-                        clicks_table: str, checkpoint: str, files_per_batch: int = BATCH_FILES) -> None:
-    """Append arriving impressions and clicks, keyed and timed, to two tables that :func:`click_labels` labels.
-
-    Both outputs are exactly-once and hold every line with a readable time,
-    however late it comes, so no stream state has to wait for the other side.
-    """
-    imps = (valid_impressions(read_line_stream(spark, impression_folder, files_per_batch))
-            .select("file", "offset", tracker(lower=True).alias("tracker_id"), parse_epoch_ms(ft(20)).alias("event_ms"))
-            .where(F.col("event_ms").isNotNull()))
-    clicks = (click_lines(read_line_stream(spark, click_folder, files_per_batch))
-              .select(tracker(lower=True).alias("tracker_id"), parse_epoch_ms(ft(20)).alias("click_ms"))
-              .where(F.col("click_ms").isNotNull()))
-    run_append(imps, impressions_table, f"{checkpoint}/impressions")
-    run_append(clicks, clicks_table, f"{checkpoint}/clicks")
-
-
-def _hour(ms: str) -> Column:
-    """Whole hours since 1970, rounded down."""
-    return F.expr(f"{ms} div {HOUR_MS} - if({ms} % {HOUR_MS} < 0, 1, 0)")
-
-
-def click_labels(spark: SparkSession, impressions_table: str, clicks_table: str) -> DataFrame:
-    """Each stored impression, labelled 1 if its tracker was clicked from its time to 24 hours after it.
-
-    Clicks are reduced to the first and last one per tracker and hour. An
-    impression in hour h is clicked if the last click of h is not before it, if
-    hours h+1 to h+23 have any click, or if the first click of hour h+24 is at
-    most 24 hours after it. So each impression meets one row, and a tracker
-    with many impressions and clicks makes no pairs.
-    """
-    shown = spark.read.schema("file string, offset bigint, tracker_id string, event_ms bigint").parquet(impressions_table)
-    clicks = spark.read.schema("tracker_id string, click_ms bigint").parquet(clicks_table)
-    hours = clicks.groupBy("tracker_id", _hour("click_ms").alias("click_hour")).agg(
-        F.min("click_ms").alias("first"), F.max("click_ms").alias("last"))
-    before = hours.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS))).alias("back"))
-    reached = before.groupBy("tracker_id", (F.col("click_hour") - F.col("back")).alias("hour")).agg(
-        F.max(F.when(F.col("back") == 0, F.col("last"))).alias("same_hour"),
-        F.max(F.col("back").between(1, WINDOW_HOURS - 1)).alias("between"),
-        F.min(F.when(F.col("back") == WINDOW_HOURS, F.col("first"))).alias("last_hour"))
-    clicked = ((F.col("same_hour") >= F.col("event_ms")) | F.col("between")
-               | (F.col("last_hour") - F.col("event_ms") <= WINDOW_HOURS * HOUR_MS))
-    return (shown.withColumn("hour", _hour("event_ms")).join(reached, ["tracker_id", "hour"], "left")
-            .select("file", "offset", "tracker_id", "event_ms", F.coalesce(clicked, F.lit(False)).cast("int").alias("label")))

@@ -3,6 +3,7 @@
 from random import Random
 
 from adloom.streaming import jobs
+from adloom.streaming.click_labels import click_labels, label_by_clicks, stream_click_labels
 from adloom.streaming.tables import compact_versions, read_newest, write_version
 
 DAY = 86_400_000
@@ -34,11 +35,11 @@ def test_click_labels_window_edges_and_restart(spark, scratch_dir):
     _arrive(spark, imp_in, "impressions/dt=2026-03-02/a.log",
             [_impression(t, T0) for t in ("A", "B", "C", "D", "e")])
     _arrive(spark, clk_in, "clicks/dt=2026-03-02/a.log", [_click("A", T0), _click("D", T0 - 1)])
-    jobs.stream_click_labels(spark, imp_in, clk_in, out_i, out_m, ckpt)
+    stream_click_labels(spark, imp_in, clk_in, out_i, out_m, ckpt)
     _arrive(spark, clk_in, "clicks/dt=2026-03-03/a.log",
             [_click("B", T0 + DAY), _click("C", T0 + DAY + 1), _click(" E ", T0 + 5)])
-    jobs.stream_click_labels(spark, imp_in, clk_in, out_i, out_m, ckpt)
-    labels = {r.tracker_id: r.label for r in jobs.click_labels(spark, out_i, out_m).collect()}
+    stream_click_labels(spark, imp_in, clk_in, out_i, out_m, ckpt)
+    labels = {r.tracker_id: r.label for r in click_labels(spark, out_i).collect()}
     assert labels == {"a": 1, "b": 1, "c": 0, "d": 0, "e": 1}
 
 
@@ -52,42 +53,30 @@ def test_click_labels_of_days_arriving_in_reverse(spark, scratch_dir):
                 [_impression(f"day{day}", at), _impression("busy", at), _impression("late", at)])
         _arrive(spark, folders[1], f"clicks/dt=2026-03-{day + 2:02}/a.log",
                 [_click(f"day{day}", at + 5), _click("busy", at + DAY // 2)])
-        jobs.stream_click_labels(spark, *folders, files_per_batch=1)
+        stream_click_labels(spark, *folders, files_per_batch=1)
     _arrive(spark, folders[1], "clicks/dt=2026-03-20/a.log", [_click("late", T0 + 10 * DAY + 3_600_000)])
-    jobs.stream_click_labels(spark, *folders, files_per_batch=1)
-    labels = sorted((r.tracker_id, r.label) for r in jobs.click_labels(spark, folders[2], folders[3]).collect())
+    stream_click_labels(spark, *folders, files_per_batch=1)
+    labels = sorted((r.tracker_id, r.label) for r in click_labels(spark, folders[2]).collect())
     assert labels == sorted([("day0", 1), ("day1", 1), ("day5", 1), ("day9", 1), *[("busy", 1)] * 4, *[("late", 0)] * 4])
 
 
-def test_click_labels_equal_a_pairwise_comparison(spark, scratch_dir):
+def test_click_labels_equal_a_pairwise_comparison(spark):
     hour, random = 3_600_000, Random(5)
     # Made-up times around whole hours, before and after 1970, for a few trackers.
     times = [(random.choice("abcdefgh"), random.randrange(-40, 40) * hour + random.choice((-1, 0, 1, 77))) for _ in range(400)]
     shown, clicks = times[:300], times[300:330]
-    spark.createDataFrame([("f", i, k, t) for i, (k, t) in enumerate(shown)],
-                          "file string, offset bigint, tracker_id string, event_ms bigint").write.parquet(f"{scratch_dir}/shown")
-    spark.createDataFrame(clicks, "tracker_id string, click_ms bigint").write.parquet(f"{scratch_dir}/clicks")
-    found = {r.offset: r.label for r in jobs.click_labels(spark, f"{scratch_dir}/shown", f"{scratch_dir}/clicks").collect()}
+    rows = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(shown)], "i int, tracker_id string, event_ms bigint")
+    found = {r.i: r.label for r in label_by_clicks(rows, spark.createDataFrame(clicks, "tracker_id string, click_ms bigint")).collect()}
     assert found == {i: int(any(k == c and t <= ct <= t + DAY for c, ct in clicks)) for i, (k, t) in enumerate(shown)}
 
 
-def test_dedupe_keeps_first_arrival_once(spark, scratch_dir):
+def test_dedupe_keeps_the_first_day_in_path_order(spark, scratch_dir):
     line = _impression("X", T0)
-    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-02/a.log", [line, line])
+    # The later day's folder arrives first, with the line twice; the earlier folder's copy still wins.
+    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-05/a.log", [line, line, _impression("Y", T0)])
     jobs.stream_dedupe_impressions(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
-    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-03/a.log", [line, _impression("Y", T0)])
-    jobs.stream_dedupe_impressions(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
-    rows = sorted((r.line.split(",")[18], str(r.day)) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
-    assert rows == [("X", "2026-03-02"), ("Y", "2026-03-03")]
-
-
-def test_first_seen_lines_ignore_arrival_order(spark, scratch_dir):
-    line = _impression("X", T0)
-    # The later day's folder arrives first; the earlier folder's copy still wins.
-    _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-05/a.log", [line, _impression("Y", T0)])
-    jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     _arrive(spark, f"{scratch_dir}/in", "impressions/dt=2026-03-02/a.log", [line])
-    jobs.stream_first_seen_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    jobs.stream_dedupe_impressions(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     rows = sorted((r.line.split(",")[18], str(r.day)) for r in read_newest(spark, f"{scratch_dir}/out", ["digest"]).collect())
     assert rows == [("X", "2026-03-02"), ("Y", "2026-03-05")]
 
