@@ -11,10 +11,13 @@ a small per-split table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.session import remove_work_dir, work_dir
+from adloom.sources.tables import path_below, read_line_table
 
 
 def read_tagged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +53,14 @@ def ingest_text_logs(spark: SparkSession, folder: str, out_dir: str, tasks: int
     finally:
         remove_work_dir(spark, staged_path)
     return spark.read.parquet(out_dir)
+
+
+def raw_files_to_lines(spark: SparkSession, folders: dict[str, str], carriage_returns: tuple[str, ...] = ()) -> DataFrame:
+    """Line tables (source, file, offset, line) of all raw files, plain or gzip, below each source's folder.
+
+    ``file`` is the path below the folder. Sources named in ``carriage_returns``
+    end their lines with CRLF, all others with LF.
+    """
+    tables = [read_line_table(spark, folder, carriage_returns=name in carriage_returns)
+              .select(F.lit(name).alias("source"), path_below("file", folder).alias("file"), "offset", "line") for name, folder in folders.items()]
+    return reduce(DataFrame.unionByName, tables)

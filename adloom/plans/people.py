@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adloom.operators.combine import one_row_per_key
 from adloom.operators.sinks import write_text
 from adloom.session import cut_lineage, work_dir
-from adloom.sources.tables import read_lines
-from adloom.sources.xml import PERSON_FIELDS, person_records
+from adloom.sources.tables import path_below, read_lines
+from adloom.sources.xml import PERSON_FIELDS, person_records, read_xml_elements
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,3 +47,14 @@ def xml_to_delimited(spark: SparkSession, base_dir: str, out_dir: str | None = N
     people = cut_lineage(latest_per_id(records(spark, base_dir)).orderBy("id"))
     write_text(people, delimited_line(), out_dir or work_dir(spark, "people-delimited"))
     return people
+
+
+def xml_files_to_rows(spark: SparkSession, folder: str, row_tag: str = "person", attributes: tuple[str, ...] = ("id", "gender"),
+                      columns: tuple[str, ...] = PERSON_FIELDS) -> DataFrame:
+    """One row per ``row_tag`` element of the raw XML files below ``folder``: its file's path and ``columns``, as text.
+
+    Columns named in ``attributes`` come from attributes, the others from child elements.
+    """
+    found = {name: f"_{name}" if name in attributes else name for name in columns}
+    rows = read_xml_elements(spark, folder, ", ".join(f"`{name}` string" for name in found.values()), row_tag)
+    return rows.select(path_below("file", folder).alias("file"), *[F.col(f"`{name}`").alias(column) for column, name in found.items()])

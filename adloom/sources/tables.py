@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Tasks get this module's functions by value, so executors need no installed copy.
@@ -40,10 +40,11 @@ def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name).select(*LINE_COLUMNS)
 
 
-def _raw_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+def _raw_lines(spark: SparkSession, path: str, recursive: bool, carriage_returns: bool = True) -> DataFrame:
+    line = F.regexp_replace("value", r"\r\z", "") if carriage_returns else F.col("value")
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
     return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                                    F.octet_length("value").alias("size"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+                                    F.octet_length("value").alias("size"), line.alias("line"))
 
 
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -51,15 +52,17 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> D
     return _raw_lines(spark, path, recursive).select("file", "line")
 
 
-def read_line_table(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_line_table(spark: SparkSession, path: str, recursive: bool = True, carriage_returns: bool = True) -> DataFrame:
     """Raw text files below ``path``, plain or gzip, as a line table: (file, offset, line).
 
+    LF or CRLF ends a line; without ``carriage_returns`` only LF does, and a CR before it belongs to the line.
+
     ``offset`` counts the bytes of the uncompressed file, without a byte order
     mark. Each task adds up the bytes of the lines it reads; an input split
     begins where the file's earlier splits end, which a table with one row per
     split tells. Only compression keeps a file in one task.
     """
-    raw = _raw_lines(spark, path, recursive)
+    raw = _raw_lines(spark, path, recursive, carriage_returns)
     splits = raw.groupBy("file", "block").agg(F.sum(F.col("size") + 1).alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins = splits.select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("begin"))
@@ -67,6 +70,13 @@ def read_line_table(spark: SparkSession, path: str, recursive: bool = True) -> D
     return placed.select("file", (F.col("begin") + F.col("offset")).alias("offset"), "line")
 
 
+def path_below(file: str, folder: str) -> Column:
+    """The part of a file's address after ``folder``, decoded, without a ``.gz`` that names its compression."""
+    path = F.url_decode(F.replace(F.col(file), F.lit("+"), F.lit("%2B")))
+    root = folder.split(":", 1)[-1].rstrip("/") + "/"
+    return F.regexp_replace(F.substring_index(path, root, -1), r"\.gz\z", "")
+
+
 def _offsets_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(file, block, offset, line) from (file, block, size, line) rows in reading order; offsets start at 0 in each split."""
     split, at = None, 0
