@@ -5,7 +5,8 @@ nothing. Each node's signature holds the minima of many universal hash
 functions; nodes that agree on all minima of a band share a bucket. A bucket's
 nodes are compared on their full sets in blocks of bounded size, and each block
 sends back only enough links to connect what it found connected, never all
-pairs. Alternating large-star and small-star steps join the links.
+pairs. In a large bucket every block first meets one other; only nodes that are
+then still apart from the bucket's largest group meet the rest. Alternating large-star and small-star steps join the links.
 """
 
 from __future__ import annotations
@@ -120,16 +121,36 @@ def _signatures(docs: DataFrame, bands: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {kind}, digest long, n_shingles long, node long, bands array<long>")
 
 
-def _comparisons(members: DataFrame) -> DataFrame:
-    """(unit, node): the groups to compare. Large buckets are cut into blocks, with a unit for every two blocks."""
+def _blocks(members: DataFrame) -> DataFrame:
+    """(bucket, node, blocks, own): the nodes of each bucket dealt into blocks of similar size."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"))
     # Buckets with the same nodes are compared once.
     once = sizes.where("n > 1").groupBy("n", "content").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
-    dealt = members.join(once, "bucket").select("bucket", "node", blocks.alias("blocks"), F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int").alias("own"))
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = dealt.select("bucket", "node", "own", F.explode(others).alias("other"))
-    return pairs.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), "node")
+    return members.join(once, "bucket").select("bucket", "node", blocks.alias("blocks"), F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int").alias("own"))
+
+
+def _first_units(blocks: DataFrame) -> DataFrame:
+    """(unit, node): each block of a bucket together with the first one, which compares up to two blocks in full."""
+    every = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
+    others = F.when(F.col("own") == 0, every).otherwise(F.array("own"))
+    return blocks.select(F.explode(others).alias("block"), "bucket", "node").select(F.xxhash64("bucket", "block").alias("unit"), "node")
+
+
+def _units_apart(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """(unit, node): in buckets of over two blocks, nodes outside the bucket's largest group so far, with every block.
+
+    Nodes of one group need no further comparison, so a bucket full of copies adds nothing.
+    """
+    known = blocks.where("blocks > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = known.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("all"))
+    parts = F.ceil((F.col("all") - F.col("largest.n")) / BLOCK_NODES).cast("int")
+    open_ = known.join(largest.where("all > largest.n").select("bucket", F.col("largest.root").alias("main"), parts.alias("parts")), "bucket")
+    part = F.pmod(F.xxhash64("node", "bucket", F.lit("apart")), F.col("parts")).cast("int")
+    apart = open_.where("root <> main").select("bucket", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node")
+    others = open_.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("own").alias("block"), "node")
+    return apart.union(others).distinct().select(F.xxhash64("bucket", "part", "block").alias("unit"), "node")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,8 +168,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = cut(_signatures(rows, band_count(percent)))
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.min_by("bands", "digest").alias("bands"), F.min("digest").alias("digest"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    units = cut(_comparisons(members))
-    wanted = nodes.join(units.select("node").distinct(), "node", "left_semi").select("digest", "node")
+    blocks = cut(_blocks(members))
+    wanted = nodes.join(blocks.select("node").distinct(), "node", "left_semi").select("digest", "node")
     texts = rows.select("digest", "text").join(wanted, "digest").dropDuplicates(["node"])
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +183,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
 
-    sets = texts.select("node", "text").mapInArrow(shingle, "node long, shingles binary")
-    compared = units.join(sets, "node").select("unit", "node", "shingles").repartition("unit").sortWithinPartitions("unit")
-    roots = connected_components(compared.mapInArrow(verify, "a long, b long"))
+    def links(units: DataFrame) -> DataFrame:
+        sets = texts.select("node", "text").mapInArrow(shingle, "node long, shingles binary")
+        compared = units.join(sets, "node").select("unit", "node", "shingles").repartition("unit").sortWithinPartitions("unit")
+        return compared.mapInArrow(verify, "a long, b long")
+
+    roots = connected_components(links(_first_units(blocks)))
+    apart = cut(_units_apart(blocks, roots))
+    if not apart.isEmpty():
+        roots = connected_components(links(apart).union(roots.select("node", "root")))
     named = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     by_node = named.join(least, "root").select("node", "component_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from adloom.llm import near_dups
 from adloom.llm.language_id import identify_languages, train_trigram_model
 from adloom.llm.line_dedup import drop_site_lines
 from adloom.llm.mixing import mix_sources
@@ -231,3 +232,33 @@ def test_tokens_of_every_short_string_with_rare_white_space():
     expected = {t: len(e.ids) for t, e in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True)}
     for text in texts:
         assert prefix_counts(counter.steps(text)).tolist() == [expected[text[:k]] for k in range(1, len(text) + 1)], ascii(text)
+
+
+def test_rows_compared_grow_with_the_bucket(spark):
+    # One bucket of 20,000 nodes that become one group but for three, and one small bucket.
+    members = spark.range(20_000).selectExpr("id as node", "7L as bucket").union(spark.createDataFrame([(5, 8), (6, 8)], "node long, bucket long"))
+    blocks = near_dups._blocks(members).cache()
+    assert near_dups._first_units(blocks).count() < 3 * 20_000
+    group = lambda apart: spark.range(1, 20_000 - apart).selectExpr("id as node", "0L as root")
+    assert near_dups._units_apart(blocks, group(0)).count() == 0
+    assert near_dups._units_apart(blocks, group(3)).count() < 2 * 20_000
+
+
+def test_large_buckets_equal_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK_NODES", 3)
+    base = make_text(9, 60).split()
+    # Made-up chains: each text differs from the one before in a few words, some chains break off.
+    texts, words = [], list(base)
+    for i in range(60):
+        words = list(words)
+        words[-1 - i % 9 if i % 3 else i % 50] = f"new{i}"
+        texts.append(" ".join(words if i % 20 else base[:55] + [f"x{i}"] * 5))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                root[a] = root[b] = min(root[a], root[b])
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame, percent=80).collect()} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(texts)
