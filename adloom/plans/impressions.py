@@ -207,7 +207,7 @@ def tracker_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trackers logged with two or more distinct valid impression lines."""
     imps = valid_impressions(impressions_table(spark, base_dir))
     return (imps.groupBy(tracker().alias("tracker_id"))
-            .agg(F.countDistinct("line").alias("versions"), F.count(F.lit(1)).alias("copies"))
+            .agg(F.countDistinct(F.sha2("line", 256)).alias("versions"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("versions") >= 2))
 
 
