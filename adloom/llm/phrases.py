@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.common import cut, small_batches
 from adloom.llm.word_hash import hash_words, mix64
+from adloom.operators.ordered import in_blocks, running_sum
 
 LONGEST = 3  # words of a phrase
 LEAST_COUNT = 10
@@ -231,7 +232,8 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     inner = F.expr("flatten(transform(sequence(2, size - 1), k -> transform(sequence(1, size - k + 1), i -> array_join(slice(split(phrase, ' ', -1), i, k), ' '))))")
     longer = phrases.where("size > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer")).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = lowest.join(longer, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase"))
-    ranked = kept.withColumn("rank", place).where(F.col("rank") <= top)
+    order = ["lower_score", "rarer", "phrase"]
+    falling = kept.withColumns({"lower_score": -F.col("best.score"), "rarer": -F.col("a"), "one": F.lit(1)})
+    ranked = running_sum(in_blocks(falling, ["lang"], order), ["lang"], order, "one", "rank").where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
