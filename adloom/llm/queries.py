@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.llm.decontamination import find_benchmark_passages
 from adloom.llm.importance import resample_towards
 from adloom.llm.language_id import identify_languages, train_trigram_model
-from adloom.llm.line_dedup import drop_site_lines
+from adloom.llm.line_dedup import drop_site_lines, page_text
 from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
@@ -52,9 +52,22 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     return grade_texts(docs, model)
 
 
+def host_name(url: Column) -> Column:
+    """The host of an address in lower case; empty where it has none."""
+    return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+
+
 def site_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that their source repeats on many of its pages."""
-    return drop_site_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Documents and web pages without the lines that their site repeats on many of its pages.
+
+    Documents have ``doc_id`` and their source as site; pages have ``page_id``,
+    their host as site and the text of their html.
+    """
+    docs, pages = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/pages.parquet")
+    site = F.struct(F.lit(None).cast("string").alias("source"), host_name(F.col("url")).alias("host"))
+    both = (docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), F.struct("source", F.lit(None).cast("string").alias("host")).alias("site"), "text")
+            .union(pages.select(F.lit(None).cast("long"), "page_id", site, page_text(F.col("html")))))
+    return drop_site_lines(both, "site").select("doc_id", "page_id", F.coalesce("site.host", "site.source").alias("site"), "text", "lines_before", "lines_dropped")
 
 
 def declared_markup_language(html: Column) -> Column:
@@ -71,7 +84,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, pages = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/pages.parquet")
     languages, table = train_trigram_model(docs, "text", "lang")
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    host = host_name(F.col("url"))
     body = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     both = (docs.select(F.struct(F.col("doc_id"), F.lit(None).cast("long").alias("page_id")).alias("id"), "text", F.col("source").alias("host"),
                         F.lit(None).cast("string").alias("suffix"), F.col("lang").alias("declared"))

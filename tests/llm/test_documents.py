@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from adloom.llm import near_dups
 from adloom.llm.language_id import identify_languages, train_trigram_model
-from adloom.llm.line_dedup import drop_site_lines
+from adloom.llm.line_dedup import drop_site_lines, page_text
 from adloom.llm.mixing import mix_sources
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
@@ -147,6 +147,34 @@ def test_site_lines_on_one_page_in_twenty_go_and_ordinary_lines_stay(spark):
     assert [lines[s, line] for s in ("1000", "50") for line in ("menu", "Yes.")] == [0, 40, 0, 3]
 
 
+@pytest.mark.parametrize("broadcast_lines", [0, 1 << 20])
+def test_site_lines_equal_a_plain_count(spark, broadcast_lines):
+    """One site holds most pages; rows repeat; one text is long; columns are named like those used inside."""
+    draw = np.random.default_rng(8)
+    data = []
+    for i in range(400):
+        lines = [f"line {x}" for x in (draw.zipf(1.3, 12) % 500)] + [""]
+        data.append((i, "\n".join(lines), "hot" if i % 4 else [None, "", "a", "b"][i // 4 % 4], i, "r"))
+    data += [data[1], data[4], (900, "\n".join(f"long {i}" for i in range(40_000)) + "\nline 1", "hot", 0, None), (901, None, "hot", 0, None)]
+    pages, on = Counter(r[2] for r in data), Counter((r[2], line) for r in data for line in set((r[1] or "").split("\n")) if line)
+    gone = {(site, line) for (site, line), n in on.items() if n > 1 and n > pages[site] / 15}
+    want = []
+    for i, text, site, part, row in data:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if (site, line) not in gone]
+        want.append((i, site, part, row, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)))
+    assert gone
+    table = spark.createDataFrame(data, "doc_id long, text string, _site string, part int, row string").repartition(3)
+    same(drop_site_lines(table, "_site", large_sites=5, broadcast_lines=broadcast_lines).collect(), want)
+
+
+def test_text_of_a_web_page(spark):
+    html = ("<html lang=en><head><title>A</title><style>p{}</style><script>var t='</p>';</script></head><body>\n<nav><a href='/x'>Menu</a></nav>"
+            "<!-- <p>no</p> --><p>Some <b>bold</b> words<br/>next</p><pre>x</pre></body></html>")
+    found = spark.createDataFrame([(html,), ("plain",), ("",), (None,)], "html string").select(page_text(F.col("html"))).collect()
+    assert [r[0] for r in found] == ["A\nMenu\nSome bold words\nnext\nx", "plain", "", None]
+
+
 def test_token_counts_of_every_prefix_match_the_library(docs, none):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
