@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import is_decimal, parse_double, parse_epoch_ms, utc_day
+from adloom.operators.key_filter import with_likely_partner
 from adloom.operators.ordered import in_blocks, last_before, running_sum
 from adloom.plans.impressions import clicks_table, impressions_table
 from adloom.session import cut_lineage, work_dir
@@ -35,12 +36,14 @@ def attribute_clicks(impressions: DataFrame, clicks: DataFrame, blocks: int | No
     Impressions and clicks are put in one order of time and the latest
     impression is carried forward, so a tracker with many of both makes no pairs.
     Of impressions at the same time, the first by file path and offset counts.
+    Impressions that nobody clicked are dropped where they are read.
     """
     time = parse_epoch_ms(ft(EVENT_TIME))
-    shown = (valid_impressions(impressions).select(tracker(lower=True).alias("tracker_id"), time.alias("ms"), F.struct("file", "offset").alias("at"))
-             .where("tracker_id <> '' and ms is not null").groupBy("tracker_id", "ms").agg(F.min("at").alias("at")))
     clicked = (click_lines(clicks, min_fields=21).select(tracker(lower=True).alias("tracker_id"), time.alias("ms"), F.struct("file", "offset").alias("at"))
                .where("ms is not null"))
+    timed = (valid_impressions(impressions).select(tracker(lower=True).alias("tracker_id"), time.alias("ms"), F.struct("file", "offset").alias("at"))
+             .where("tracker_id <> '' and ms is not null"))
+    shown = with_likely_partner(timed, "tracker_id", clicked.select("tracker_id")).groupBy("tracker_id", "ms").agg(F.min("at").alias("at"))
     events = shown.withColumn("is_click", F.lit(0)).unionByName(clicked.withColumn("is_click", F.lit(1)))
     order = ["ms", "is_click", "at"]
     shown_at = F.when(F.col("is_click") == 0, F.struct("at", "ms"))
@@ -65,8 +68,8 @@ def settle_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
         parse_epoch_ms(ft(EVENT_TIME)).alias("ms"), exact_amount(ft(COST)).alias("amount")).where("ms is not null")
     turn = F.struct("ms", "file", "offset")
     first = lines.where("tracker_id <> ''").groupBy("tracker_id").agg(F.min(turn).alias("first"))
-    shown = valid_impressions(impressions).select(tracker(lower=True).alias("tracker_id")).distinct()
-    billable = first.join(shown, "tracker_id", "left_semi")
+    shown = with_likely_partner(valid_impressions(impressions).select(tracker(lower=True).alias("tracker_id")), "tracker_id", lines.select("tracker_id"))
+    billable = first.join(shown.distinct(), "tracker_id", "left_semi")
     reason = F.when(F.col("first").isNull(), "orphan").when(turn != F.col("first"), "double")
     return lines.join(billable, "tracker_id", "left").select("file", "offset", "account", "tracker_id", "amount", reason.alias("reason"))
 
