@@ -22,7 +22,7 @@ from adloom.llm.text_features import trigram_buckets
 
 BITS = 15
 LANGUAGE_ROWS = 1500
-TEXT_WEIGHT = 40.0  # a text counts as at most so many independent trigrams
+PLAIN_TRIGRAMS = 40.0  # a longer text repeats itself, so from here on its evidence grows with the square root of its length
 SMOOTHING = 20.0  # pages of the wider group added to each narrower group
 LEAST_CONFIDENCE = 0.5
 
@@ -73,7 +73,8 @@ def text_likelihoods(pages: DataFrame, text_column: str, table: np.ndarray) -> D
                 counts = np.bincount(trigram_buckets((text or "").encode("utf-8", "replace"), BITS), minlength=1 << BITS)
                 at = np.flatnonzero(counts)
                 total = counts[at].sum()
-                fits.append(((counts[at] @ table[at]) * (min(total, TEXT_WEIGHT) / total)).tolist() if total else None)
+                weight = min(1.0, np.sqrt(PLAIN_TRIGRAMS / total)) if total else 0.0
+                fits.append((counts[at] @ table[at] * weight).tolist() if total else None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fits, pa.list_(pa.float64()))], names=[*rest, "fit"])
 
     return rows.mapInArrow(score, pages.select(*rest).schema.add("fit", T.ArrayType(T.DoubleType())))
