@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from adloom.llm import near_dups
 from adloom.llm.language_id import identify_languages, train_trigram_model
 from adloom.llm.line_dedup import drop_site_lines, page_text
-from adloom.llm.mixing import mix_sources
+from adloom.llm.mixing import mix_sources, source_quotas
 from adloom.llm.near_dups import near_duplicates
 from adloom.llm.passage_dedup import remove_repeated_passages
 from adloom.llm.quality import grade_texts, train_grades
@@ -117,6 +117,30 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, none):
     assert mix_sources(none).count() == 0
 
 
+def test_blocks_go_to_the_highest_quotient(spark):
+    targets = {"a": 9000.0, "b": 5200.0, "c": 5200.0, "d": 1234.5, None: 2750.0, "e": 90.0, "f": 35.5, "g": 0.0}
+    table = spark.createDataFrame([(s, 10_000, t) for s, t in targets.items()], "source string, source_size long, target double")
+    found = {r.source: (r.block_words, r.blocks) for r in source_quotas(table, 100, few_blocks=1).collect()}
+    want = {}
+    for block, group in ((100, [s for s in targets if targets[s] >= 100]), (1, [s for s in targets if targets[s] < 100])):
+        given = dict.fromkeys(sorted(group, key=lambda s: (s is None, s or "")), 0)
+        for _ in range(round(sum(targets[s] for s in group) / block)):
+            given[max(given, key=lambda s: targets[s] / (2 * given[s] + 1))] += 1
+        want |= {s: (block, n) for s, n in given.items()}
+    assert found == want
+
+
+def test_mix_takes_whole_blocks(spark):
+    """Short documents of one source: most are in blocks taken as often as one another, so the copies are whole numbers."""
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"), F.lit("five words are in here").alias("text"))
+    mix = mix_sources(docs, shard_words=20_000).collect()
+    assert sum(r.taken % 5 != 0 for r in mix) < 0.02 * len(mix)
+    taken = Counter()
+    for r in mix:
+        taken[r.source] += r.taken
+    assert all(abs(taken[r.source] - r.target) <= 512 for r in mix)
+
+
 def test_mix_gives_rare_sources_their_words_in_any_number_of_shards(spark):
     source = F.when(F.col("id") == 0, "tiny").when(F.col("id") % 40 == 1, "rare").otherwise(F.concat(F.lit("s"), F.col("id") % 4))
     short = spark.range(8000).select(F.col("id").alias("doc_id"), source.alias("source"), F.repeat(F.lit("word "), 8).alias("text"))
