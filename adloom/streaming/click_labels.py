@@ -17,42 +17,34 @@ from adloom.sources.adlog import EVENT_TIME, click_lines, ft, tracker, valid_imp
 from adloom.streaming.jobs import BATCH_FILES, read_line_stream, run_to_end
 from adloom.streaming.tables import read_table_if_exists
 
-HOUR_MS = 3_600_000
-WINDOW_HOURS = 24  # a click counts for impressions up to so many hours before it
-DAY_HOURS = 24
+WINDOW_MS = 24 * 3_600_000  # a click counts for impressions up to so long before it; days are as long
 
 LABELS = "file string, offset bigint, tracker_id string, event_ms bigint, label int, version bigint, day bigint"
 CLICKS = "tracker_id string, click_ms bigint, version bigint, day bigint"
 
 
-def _hour(ms: str) -> Column:
-    """Whole hours since 1970, rounded down."""
-    return F.expr(f"{ms} div {HOUR_MS} - if({ms} % {HOUR_MS} < 0, 1, 0)")
-
-
 def _day(ms: str) -> Column:
-    return F.expr(f"{ms} div {DAY_HOURS * HOUR_MS} - if({ms} % {DAY_HOURS * HOUR_MS} < 0, 1, 0)")
+    """Whole days since 1970, rounded down."""
+    return F.expr(f"{ms} div {WINDOW_MS} - if({ms} % {WINDOW_MS} < 0, 1, 0)")
 
 
 def label_by_clicks(shown: DataFrame, clicks: DataFrame) -> DataFrame:
     """``shown`` (tracker_id, event_ms, ...) with ``label`` 1 if one of ``clicks`` (tracker_id, click_ms) is in its window, else 0.
 
-    Clicks are reduced to the first and last one per tracker and hour. An
-    impression in hour h is clicked if the last click of h is not before it, if
-    hours h+1 to h+23 have any click, or if the first click of hour h+24 is at
-    most 24 hours after it. So each impression meets one row, and a tracker
-    with many impressions and clicks makes no pairs.
+    The window is as long as a day, so an impression is clicked if the last
+    click of its day is not before it, or if the first click of the next day is
+    at most 24 hours after it. Clicks are reduced to these two per tracker and
+    day. So each impression meets one row, and a tracker with many impressions
+    and clicks makes no pairs.
     """
-    hours = clicks.groupBy("tracker_id", _hour("click_ms").alias("click_hour")).agg(
+    days = clicks.groupBy("tracker_id", _day("click_ms").alias("click_day")).agg(
         F.min("click_ms").alias("first"), F.max("click_ms").alias("last"))
-    before = hours.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS))).alias("back"))
-    reached = before.groupBy("tracker_id", (F.col("click_hour") - F.col("back")).alias("hour")).agg(
-        F.max(F.when(F.col("back") == 0, F.col("last"))).alias("same_hour"),
-        F.max(F.col("back").between(1, WINDOW_HOURS - 1)).alias("between"),
-        F.min(F.when(F.col("back") == WINDOW_HOURS, F.col("first"))).alias("last_hour"))
-    clicked = ((F.col("same_hour") >= F.col("event_ms")) | F.col("between")
-               | (F.col("last_hour") - F.col("event_ms") <= WINDOW_HOURS * HOUR_MS))
-    return (shown.withColumn("hour", _hour("event_ms")).join(reached, ["tracker_id", "hour"], "left")
+    same = days.select("tracker_id", F.col("click_day").alias("shown_day"), F.col("last").alias("same_day"), F.lit(None).cast("long").alias("next_day"))
+    after = days.select("tracker_id", F.col("click_day") - 1, F.lit(None).cast("long"), "first")
+    reached = same.union(after).groupBy("tracker_id", "shown_day").agg(F.max("same_day").alias("same_day"), F.min("next_day").alias("next_day"))
+    clicked = (F.col("same_day") >= F.col("event_ms")) | (F.col("next_day") - F.col("event_ms") <= WINDOW_MS)
+    # The size of a stored table says little about its rows in memory, so neither side is sent to every executor whole.
+    return (shown.withColumn("shown_day", _day("event_ms")).join(reached.hint("merge"), ["tracker_id", "shown_day"], "left")
             .select(*shown.columns, F.coalesce(clicked, F.lit(False)).cast("int").alias("label")))
 
 

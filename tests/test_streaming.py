@@ -70,6 +70,13 @@ def test_click_labels_equal_a_pairwise_comparison(spark):
     assert found == {i: int(any(k == c and t <= ct <= t + DAY for c, ct in clicks)) for i, (k, t) in enumerate(shown)}
 
 
+def test_click_labels_send_no_table_to_every_executor(spark, capsys):
+    rows = spark.createDataFrame([("a", T0)], "tracker_id string, event_ms bigint")
+    label_by_clicks(rows, spark.createDataFrame([("a", T0 + 1)], "tracker_id string, click_ms bigint")).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_dedupe_keeps_the_first_day_in_path_order(spark, scratch_dir):
     line = _impression("X", T0)
     # The later day's folder arrives first, with the line twice; the earlier folder's copy still wins.
