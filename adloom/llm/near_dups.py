@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adloom.llm.common import connected_components, cut, grouped_batches, small_batches
 from adloom.llm.word_hash import hash_runs, hash_words, mix64
+from adloom.operators.key_filter import with_likely_partner
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -182,8 +183,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
 
     def links(units: DataFrame) -> DataFrame:
-        wanted = nodes.join(units.select("node").distinct(), "node", "left_semi").select("digest", "node")
-        texts = rows.select("digest", "text").join(wanted, "digest").dropDuplicates(["node"])
+        wanted = cut(nodes.join(units.select("node").distinct(), "node", "left_semi").select("digest", "node"))
+        # Most texts are like no other: they are dropped where they are read, not moved to the join.
+        texts = with_likely_partner(rows.select("digest", "text"), "digest", wanted.select("digest")).join(wanted, "digest").dropDuplicates(["node"])
         sets = texts.select("node", "text").mapInArrow(shingle, "node long, shingles binary")
         compared = units.join(sets, "node").select("unit", "node", "shingles").repartition("unit").sortWithinPartitions("unit")
         return compared.mapInArrow(verify, "a long, b long")

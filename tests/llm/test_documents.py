@@ -22,6 +22,7 @@ from adloom.llm.quality import grade_texts, train_grades
 from adloom.llm.queries import declared_markup_language
 from adloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from adloom.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_prefix, prefix_counts
+from adloom.operators.key_filter import with_likely_partner
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # The last columns share names with columns that the operators use inside.
@@ -75,6 +76,21 @@ def test_near_duplicates_match_pairwise_comparison(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_move_only_texts_that_may_be_alike(spark, monkeypatch):
+    moved = []
+
+    def watched(*args):
+        found = with_likely_partner(*args)
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_dups, "with_likely_partner", watched)
+    texts = [make_text(seed, 30) for seed in range(200)]
+    frame = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    assert near_duplicates(frame).where("not kept").count() == 1
+    assert 2 <= moved[0] < 20
+
+
 @pytest.mark.parametrize("block_bytes", [700, 1 << 20])
 def test_repeated_passages_match_a_count_of_all_windows(docs, none, block_bytes):
     data = [(r[0], WORDS.findall(r[1] or "")) for r in rows()]
