@@ -112,6 +112,19 @@ def test_search_ranks_like_scoring_every_document(spark, monkeypatch):
     assert all(abs(a[3] - b[3]) < 2e-6 for a, b in zip(found, expected, strict=True))
 
 
+def test_index_keeps_the_words_of_a_document_together(spark):
+    folder, setting = search.work_dir(spark, "search-test"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so that a small index has several files, too
+    try:
+        docs = [(i, " ".join(f"w{i * k % 97}" for k in range(40))) for i in range(60)]
+        search.write_index(spark.createDataFrame(docs, "doc_id bigint, text string"), folder)
+    finally:
+        spark.conf.set(setting, before)
+    stored = spark.read.parquet(f"{folder}/postings").select("doc_id", F.input_file_name().alias("part")).distinct()
+    assert stored.count() == 60 and stored.select("part").distinct().count() > 1
+
+
 def test_field_profile(spark, logs):
     folder, shown, _, _ = logs
     counts = defaultdict(Counter)
