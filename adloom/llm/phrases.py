@@ -54,19 +54,24 @@ def _joined(held: list[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in held:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             texts.setdefault(lang, []).append(text.translate(FOLDED))
-    yield from ((lang, b"\n".join(found)) for lang, found in texts.items())
+    held.clear()
+    while texts:
+        lang, found = texts.popitem()
+        yield lang, b"\n".join(found)
 
 
 def _words(text: bytes) -> tuple[pa.Array, np.ndarray]:
     """Words of a folded text, and the number of the piece that each is in."""
     data = np.frombuffer(text, dtype=np.uint8)
-    end = data == 10
-    blank = end | (data == 32)
-    edge = np.diff(blank.astype(np.int8), prepend=1, append=1)
-    starts = np.flatnonzero(edge == -1)
-    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(edge == 1) - starts)]).astype(np.int32)
+    blank = data == 10
+    ends = np.flatnonzero(blank)
+    blank |= data == 32
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))  # where a word starts and stops, by turns
+    starts = edges[::2]
+    offsets = np.zeros(len(starts) + 1, dtype=np.int32)
+    np.cumsum(edges[1::2] - starts, dtype=np.int32, out=offsets[1:])
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~blank])])
-    return words, np.cumsum(end, dtype=np.int32)[starts]
+    return words, np.searchsorted(ends, starts).astype(np.int32)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -91,9 +96,12 @@ def _suffixes(words: pa.Array, piece: np.ndarray, start: int) -> tuple[pa.Array,
     for ahead in range(1, LONGEST):
         key = key << 21 | np.where(piece[ahead:size + ahead] == piece[:size], numbers[ahead:size + ahead], 0)
     distinct, times = np.unique(key, return_counts=True)
-    suffixes = np.stack([distinct >> 42, distinct >> 21 & 0x1FFFFF, distinct & 0x1FFFFF], axis=1)
-    phrases = suffixes[:, 1] > 0
-    return coded.dictionary, suffixes[phrases], times[phrases]
+    phrases = (distinct >> 21 & 0x1FFFFF) > 0
+    distinct, times = distinct[phrases], times[phrases]
+    suffixes = np.empty((len(distinct), LONGEST), dtype=np.int32)
+    for i in range(LONGEST):
+        suffixes[:, i] = distinct >> 21 * (LONGEST - 1 - i) & 0x1FFFFF
+    return coded.dictionary, suffixes, times
 
 
 def _frequent(suffixes: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -128,12 +136,44 @@ def _sorted_at_once(suffixes: np.ndarray, times: np.ndarray, pointers: np.ndarra
         column = words[:, length - depth - 1]
         new[1:] |= column[1:] != column[:-1]
         firsts = np.flatnonzero(new)
-        counts = np.add.reduceat(times[pointers], firsts)
+        counts = np.add.reduceat(times[pointers], firsts, dtype=np.int64)
         kept = (counts >= least) & (column[firsts] > 0)
         if length > 1 and kept.any():
             yield pointers[firsts[kept]], length, counts[kept]
 
 
+def _count_group(table: pa.Table, least: int) -> pa.Table:
+    """Frequent phrases among the packed suffixes of one task, rows of (lang, route, words, width, suffixes).
+
+    A group holds millions of suffixes, so they are unpacked once, into 32-bit numbers.
+    """
+    names = pc.split_pattern(table["words"].combine_chunks(), "\n")
+    starts, coded = names.offsets.to_numpy(), names.flatten().dictionary_encode()
+    widths, packed = table["width"].to_pylist(), [value.as_buffer() for value in table["suffixes"]]
+    sizes = [part.size // width // (LONGEST + 1) for part, width in zip(packed, widths, strict=True)]
+    rows, at = np.empty((LONGEST + 1, sum(sizes)), dtype=np.int32), 0
+    numbers = coded.indices.to_numpy()
+    for i, (part, width, size) in enumerate(zip(packed, widths, sizes, strict=True)):
+        own = np.append(np.int32(0), numbers[starts[i]:starts[i + 1]] + np.int32(1))
+        part = np.frombuffer(part, dtype=f"u{width}").reshape(LONGEST + 1, size)
+        for k in range(LONGEST):
+            rows[k, at:at + size] = own[part[k]]
+        rows[LONGEST, at:at + size] = part[LONGEST]
+        at += size
+    words = coded.dictionary
+    del names, coded, numbers, packed
+    lang, third_word_only = table["lang"][0].as_py(), table["route"][0].as_py() < 0
+    out = [(np.empty(0, dtype=object), 0, np.empty(0, dtype=np.int64))]
+    for pointers, length, counts in _frequent(rows[:LONGEST].T, rows[LONGEST], least):
+        if length == LONGEST or not third_word_only:
+            columns = [words.take(pa.array(rows[i, pointers] - 1)) for i in range(length)]
+            out.append((pc.binary_join_element_wise(*columns, b" ").cast(pa.string()).to_numpy(zero_copy_only=False), length, counts))
+    phrases = np.concatenate([p for p, _, _ in out])
+    return pa.table({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()),
+                     "size": pa.array(np.concatenate([np.full(len(p), length) for p, length, _ in out]), pa.int32()),
+                     "a": pa.array(np.concatenate([c for _, _, c in out]), pa.int64())})
+
+
 def count_phrases(texts: DataFrame, words: DataFrame, least: int, route_words: int = ROUTE_WORDS) -> DataFrame:
     """Phrases of two and three words with at least ``least`` occurrences: ``lang``, ``phrase``, ``size`` and count ``a``.
 
@@ -157,7 +197,7 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int, route_words: i
         both_hot = np.isin(hashes, hot)[suffixes[:, :2]].all(axis=1)
         if both_hot.any():
             pairs, which = np.unique(suffixes[both_hot, :2], axis=0, return_inverse=True)
-            pairs = np.column_stack([pairs, np.zeros(len(pairs), dtype=np.int64)])
+            pairs = np.column_stack([pairs, np.zeros(len(pairs), dtype=np.int32)])
             times = np.concatenate([times, np.bincount(which, weights=times[both_hot]).astype(np.int64)])
             suffixes = np.concatenate([suffixes, pairs])
             both_hot = np.append(both_hot, np.zeros(len(pairs), dtype=bool))
@@ -172,34 +212,14 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int, route_words: i
             used, own = np.unique(suffixes[a:b], return_inverse=True)
             none = int(used[0] == 0)
             own = own.reshape(-1, LONGEST) + 1 - none
-            packed = np.column_stack([own, times[a:b]]).astype(np.int32)
+            packed = np.column_stack([own, times[a:b]])
+            width = 2 if packed.max() < 1 << 16 else 4  # bytes of a number
             yield pa.RecordBatch.from_arrays([
                 pa.array([lang], pa.string()), pa.array([int(route[a])], pa.int64()), pa.array([b"\n".join(names.take(pa.array(used[none:] - 1)).to_pylist())], pa.binary()),
-                pa.array([packed.T.tobytes()], pa.binary())], ["lang", "route", "words", "suffixes"])
-
-    def meet(table: pa.Table) -> pa.Table:
-        coded = _words(b"\n".join(table["words"].to_pylist()))[0].dictionary_encode()
-        numbers, at, parts = coded.indices.to_numpy().astype(np.int64) + 1, 0, []
-        for text, packed in zip(table["words"].to_pylist(), table["suffixes"].to_pylist(), strict=True):
-            part = np.frombuffer(packed, dtype=np.int32).reshape(LONGEST + 1, -1).T.astype(np.int64)
-            size = text.count(b"\n") + 1
-            part[:, :LONGEST] = np.append(0, numbers[at:at + size])[part[:, :LONGEST]]
-            parts.append(part)
-            at += size
-        rows = np.concatenate(parts)
-        lang, third_word_only = table["lang"][0].as_py(), table["route"][0].as_py() < 0
-        out = [(np.empty(0, dtype=object), 0, np.empty(0, dtype=np.int64))]
-        for pointers, length, counts in _frequent(rows[:, :LONGEST], rows[:, LONGEST], least):
-            if length == LONGEST or not third_word_only:
-                columns = [coded.dictionary.take(pa.array(rows[pointers, i] - 1)) for i in range(length)]
-                out.append((pc.binary_join_element_wise(*columns, b" ").cast(pa.string()).to_numpy(zero_copy_only=False), length, counts))
-        phrases = np.concatenate([p for p, _, _ in out])
-        return pa.table({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()),
-                         "size": pa.array(np.concatenate([np.full(len(p), length) for p, length, _ in out]), pa.int32()),
-                         "a": pa.array(np.concatenate([c for _, _, c in out]), pa.int64())})
-
-    sent = texts.mapInArrow(send, "lang string, route long, words binary, suffixes binary")
-    return sent.groupBy("lang", "route").applyInArrow(meet, "lang string, phrase string, size int, a long")
+                pa.array([width], pa.int32()), pa.array([packed.T.astype(f"u{width}").tobytes()], pa.binary())], ["lang", "route", "words", "width", "suffixes"])
+
+    sent = texts.mapInArrow(send, "lang string, route long, words binary, width int, suffixes binary")
+    return sent.groupBy("lang", "route").applyInArrow(lambda table: _count_group(table, least), "lang string, phrase string, size int, a long")
 
 
 def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", least: int = LEAST_COUNT,

@@ -4,10 +4,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adloom.llm import phrases
@@ -99,6 +101,41 @@ def test_quicksort_counts_equal_partitions(monkeypatch):
     assert found == {p: n for p, n in expected.items() if n >= 15}
 
 
+class Captured:
+    """Takes the place of a table and keeps the function that counts one group."""
+
+    def mapInArrow(self, function, schema):
+        self.send = function
+        return self
+
+    def groupBy(self, *columns):
+        return self
+
+    def applyInArrow(self, function, schema):
+        self.meet = function
+
+
+def test_a_large_group_takes_little_memory(spark):
+    # Made-up text; all its suffixes meet in one task.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 200_000) % 5000) for _ in range(8)]
+    captured = Captured()
+    phrases.count_phrases(captured, spark.createDataFrame([("en", "w1", 10)], "lang string, word string, n long"), 10)
+    parts = [list(captured.send(iter([pa.record_batch([["en"], [t.encode()]], ["lang", "text"])]))) for t in texts]
+    group = pa.Table.from_batches([b for part in parts for b in part])
+    tracemalloc.start()
+    found = captured.meet(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = Counter()
+    for words in map(str.split, texts):
+        expected.update(zip(words, words[1:]))
+        expected.update(zip(words, words[1:], words[2:]))
+    assert dict(zip(found["phrase"].to_pylist(), found["a"].to_pylist())) == {" ".join(p): n for p, n in expected.items() if n >= 10}
+    suffixes = sum(len({*zip(w, w[1:], w[2:])}) for w in map(str.split, texts))
+    assert peak < 60 * suffixes
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(0)
     for _ in range(60):
