@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from adloom.functions.features import dense_values
 from adloom.plans import models
 
 
@@ -70,3 +71,10 @@ def test_boosted_trees_learn_what_one_feature_alone_does_not_tell(spark):
     assert abs(models.boosted_trees_auc(chance, max_iter=3).first().test_auc - 0.5) < 0.06
     few = models.boosted_trees_auc(rows, max_iter=2, training_rows=1000).first()
     assert 800 < few.train_rows < 1200 and few.test_rows == held_out
+
+
+def test_dense_values_read_the_features_of_a_row_once(spark):
+    # The made-up value grows each time it is read.
+    feature = F.struct(F.lit(2).alias("idx"), F.monotonically_increasing_id().cast("double").alias("value"))
+    found = spark.range(3, numPartitions=1).select(dense_values(F.array(feature), 3).alias("values")).collect()
+    assert [r["values"] for r in found] == [[0.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 2.0, 0.0]]
